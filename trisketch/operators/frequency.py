@@ -165,16 +165,23 @@ def merge_sketches(*sketches: CountSketch, by: Sequence[str] = ()) -> CountSketc
 
 
 def _probe_joins(probes: DataFrame, sketch: CountSketch, item: str) -> tuple[DataFrame, list[F.Column]]:
-    """``probes`` with one counter column per sketch row, looked up by bucket."""
+    """``probes`` with one counter column per sketch row, looked up by cell.
+
+    Cells are keyed ``j * W + bucket``, so all ``D`` lookups join the same
+    table; when it is broadcast, the one broadcast is reused by every row.
+    """
     spec = sketch.spec
-    small = spec.cells <= BROADCAST_CELL_LIMIT
+    keyed = sketch.cells.select((F.col("j") * spec.width + F.col("bucket")).cast("bigint").alias("cell"), "counter")
+    if spec.cells <= BROADCAST_CELL_LIMIT:
+        keyed = F.broadcast(keyed)
     out = probes
     values = []
     for j in range(spec.depth):
-        row = sketch.cells.where(F.col("j") == j).select(F.col("bucket").alias(f"_b{j}"), F.col("counter").alias(f"_c{j}"))
-        row = F.broadcast(row) if small else row
-        out = out.withColumn(f"_k{j}", spec.bucket(j, F.col(item))).join(row, F.col(f"_k{j}") == F.col(f"_b{j}"), "left")
-        values.append(spec.sign(j, F.col(item)).cast("bigint") * F.coalesce(F.col(f"_c{j}"), F.lit(0)).cast("bigint"))
+        c = keyed.alias(f"_s{j}")
+        key = (F.lit(j * spec.width) + spec.bucket(j, F.col(item))).cast("bigint")
+        out = out.join(c, F.col(f"_s{j}.cell") == key, "left")
+        counter = F.coalesce(F.col(f"_s{j}.counter"), F.lit(0)).cast("bigint")
+        values.append(spec.sign(j, F.col(item)).cast("bigint") * counter)
     return out, values
 
 
@@ -188,7 +195,7 @@ def estimate_frequencies(sketch: CountSketch, probes: DataFrame, item: str = "it
     """
     joined, values = _probe_joins(probes, sketch, item)
     est = median_of(F.array(*values), sketch.spec.depth)
-    return joined.select(*probes.columns, est.alias("est_freq"))
+    return joined.select(*[probes[c] for c in probes.columns], est.alias("est_freq"))
 
 
 def range_probes(spark: SparkSession, left: int, right: int) -> DataFrame:
@@ -197,20 +204,27 @@ def range_probes(spark: SparkSession, left: int, right: int) -> DataFrame:
     return spark.range(left, right + 1).select(F.col("id").alias("item"))
 
 
-def estimate_f2(sketch: CountSketch, counts: DataFrame) -> DataFrame:
-    """One row ``(f2_est, f2_est_norm)``: median over rows of the sum of squared cells.
+def row_square_sums(sketch: CountSketch) -> DataFrame:
+    """One row: ``f2_est``, the median over sketch rows of the sum of squared cells.
 
-    ``counts`` supplies ``n_in_range``; the normalised estimate is NULL when
-    it is 0.  One global aggregation with a conditional sum per row ``j``.
+    A single global aggregation with one conditional sum per row ``j``;
+    absent cells count as 0.
     """
     d = sketch.spec.depth
-    sums = sketch.cells.agg(*[
+    sums = [
         F.coalesce(F.sum(F.when(F.col("j") == j, _square(F.col("counter")))), F.lit(0).cast("decimal(38,0)"))
-        .cast("decimal(38,0)").alias(f"s{j}") for j in range(d)
-    ])
-    f2 = median_of(F.array(*[F.col(f"s{j}") for j in range(d)]), d, integral=False).cast("decimal(38,0)")
-    est = sums.select(f2.alias("f2_est"))
-    both = side_by_side(est, counts.select("n_in_range"))
+        .cast("decimal(38,0)") for j in range(d)
+    ]
+    return sketch.cells.agg(median_of(F.array(*sums), d, integral=False).cast("decimal(38,0)").alias("f2_est"))
+
+
+def estimate_f2(sketch: CountSketch, counts: DataFrame) -> DataFrame:
+    """One row ``(f2_est, f2_est_norm)``: the sketch's second moment, and it over ``n^2``.
+
+    ``counts`` supplies ``n_in_range``; the normalised estimate is NULL when
+    it is 0.
+    """
+    both = side_by_side(row_square_sums(sketch), counts.select("n_in_range"))
     return both.select("f2_est", ratio(F.col("f2_est"), F.col("n_in_range").cast("double") ** 2).alias("f2_est_norm"))
 
 
@@ -256,19 +270,23 @@ def frequency_report(hist: DataFrame, spec: SketchSpec, left: int, right: int, k
     check_top_k(k)
     freqs = frequencies(hist)
     sketch = sketch_of_frequencies(freqs, spec)
-    counts = item_counts(hist)
-    top = top_k_items(freqs, k)
-    top_est = estimate_frequencies(sketch, top)
+    in_range = F.col("item").isNotNull()
+    stats = hist.agg(
+        F.coalesce(F.sum("freq"), F.lit(0)).cast("bigint").alias("n_total"),
+        F.coalesce(F.sum(F.when(in_range, F.col("freq"))), F.lit(0)).cast("bigint").alias("n_in_range"),
+        F.count("item").cast("bigint").alias("n_distinct"),
+        F.coalesce(F.sum(F.when(in_range, _square(F.col("freq")))), F.lit(0).cast("decimal(38,0)")).alias("f2"),
+    )
+    top_est = estimate_frequencies(sketch, top_k_items(freqs, k))
     err = top_est.agg(
         F.count("*").cast("int").alias("n_top"),
         F.avg(F.abs(F.col("freq") - F.col("est_freq")) / F.col("freq")).alias("avg_rel_error"),
     )
-    summary = side_by_side(
-        counts,
-        distinct_items(hist, left, right),
-        exact_f2(hist).select("f2_norm"),
-        estimate_f2(sketch, counts).select("f2_est_norm"),
-        err,
+    n_sq = F.col("n_in_range").cast("double") ** 2
+    summary = side_by_side(stats, row_square_sums(sketch), err).select(
+        "n_total", "n_in_range", "n_distinct", F.lit(right - left + 1).cast("bigint").alias("range_width"),
+        ratio(F.col("f2"), n_sq).alias("f2_norm"), ratio(F.col("f2_est"), n_sq).alias("f2_est_norm"),
+        "n_top", "avg_rel_error",
     )
     summary_cols = [c for c in REPORT_COLUMNS if c not in ("rank", "item", "freq", "est_freq")]
     rows = top_est.select("rank", "item", "freq", "est_freq", *[F.lit(None).alias(c) for c in summary_cols])

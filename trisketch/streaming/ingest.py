@@ -18,7 +18,12 @@ Protocol, one ``foreachBatch`` per micro-batch:
    prefix sum, the rows before each second.  Admission follows.
 3. Once the newest receive time is more than the allowed lateness past the
    crossing second, no late row can change the admitted set and the query is
-   stopped from the caller's thread.  A drained source stops it too.
+   stopped from the caller's thread.  A drained source stops it too.  The
+   driver keeps only two numbers per run, the rows seen and the newest
+   receive time; the crossing second is computed from the deltas once the
+   rows seen reach the threshold.  Late rows can only move the crossing
+   earlier, so once the newest time has passed a computed crossing by the
+   lateness, the admitted set is final.
 
 Finally the ledger, histogram, sketch and counts tables are rewritten from
 the deltas, which is idempotent, so a run interrupted there just repeats it.
@@ -82,6 +87,9 @@ class ThresholdIngest:
     quarantine_bad: bool = False
     epochs: int = field(default=0, init=False)
     settled: bool = field(default=False, init=False)
+    rows_seen: int = field(default=0, init=False)
+    newest: dt.datetime | None = field(default=None, init=False)
+    crossing: dt.datetime | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
         fq.check_range(self.left, self.right)
@@ -99,7 +107,6 @@ class ThresholdIngest:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Write this micro-batch's deltas, then check whether the admitted set is settled."""
-        spark = batch.sparkSession
         rows = batch.select(batch_second().alias("batch_start"), "received_at", "item").persist()
         in_range = F.col("item").between(self.left, self.right)
         rows.groupBy("batch_start").agg(
@@ -112,21 +119,39 @@ class ThresholdIngest:
         if self.quarantine_bad:
             batch.where(~F.col("good")).select("line_id", "received_at", "feed", "line") \
                 .write.mode("overwrite").parquet(f"{self.out}/quarantine/epoch={epoch_id}")
+        if self.lateness is not None:
+            seen = rows.agg(F.count("*").alias("n"), F.max("received_at").alias("t")).first()
+            self._observe(seen["n"], seen["t"])
+            self.settled = self._is_settled(batch.sparkSession)
         rows.unpersist()
         self.epochs += 1
-        if self.lateness is not None:
-            self.settled = self._is_settled(spark)
+
+    def _observe(self, n: int, newest: dt.datetime | None) -> None:
+        self.rows_seen += n
+        if newest is not None and (self.newest is None or newest > self.newest):
+            self.newest = newest
+
+    def _resume_totals(self, spark: SparkSession) -> None:
+        """Rows seen and newest receive time of the epochs already written, after a restart."""
+        self.rows_seen, self.newest, self.crossing = 0, None, None
+        try:
+            done = spark.read.parquet(self.counts_deltas)
+        except Exception:
+            return
+        row = done.agg(F.sum("n_rows").alias("n"), F.max("newest").alias("t")).first()
+        self._observe(row["n"] or 0, row["t"])
 
     def _is_settled(self, spark: SparkSession) -> bool:
-        ledger = self.ledger(spark)
-        crossing = ledger.where(
-            (F.col("rows_before") < self.threshold) & (F.col("rows_before") + F.col("n_rows") >= self.threshold)
-        ).agg(F.min("batch_start").alias("s"))
-        newest = spark.read.parquet(self.counts_deltas).agg(F.max("newest").alias("t"))
-        row = fq.side_by_side(crossing, newest).first()
-        if row["s"] is None or row["t"] is None:
+        if self.rows_seen < self.threshold or self.newest is None:
             return False
-        return row["t"] - self.lateness >= row["s"] + dt.timedelta(seconds=1)
+        if self.crossing is None:
+            row = self.ledger(spark).where(
+                (F.col("rows_before") < self.threshold) & (F.col("rows_before") + F.col("n_rows") >= self.threshold)
+            ).agg(F.min("batch_start").alias("s")).first()
+            self.crossing = row["s"]
+            if self.crossing is None:
+                return False
+        return self.newest - self.lateness >= self.crossing + dt.timedelta(seconds=1)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """Per second seen so far: ``batch_start, n_rows, n_in_range, rows_before, admitted``."""
@@ -142,6 +167,8 @@ class ThresholdIngest:
     def run(self, stream: DataFrame, trigger: dict | None = None) -> bool:
         """Run (or resume) the ingestion; returns True once it is finished and its tables written."""
         self.epochs = 0
+        if self.lateness is not None:
+            self._resume_totals(stream.sparkSession)
         query = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.out}/_checkpoint")
