@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import Coloring
+from trisketch.functions.hashing import Coloring, edge_bucket
 from trisketch.functions.stats import median_of
 from trisketch.operators.graph import (
     GRAPH_KEYS,
@@ -81,21 +81,23 @@ def list_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFr
     )
 
 
+def triangle_sums(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """``(*keys, triangles)`` for the key groups with at least one triangle."""
+    found = F.size(F.array_intersect("later", "out_w"))
+    return triangle_probes(edges, keys).groupBy(*keys).agg(F.sum(found).cast("bigint").alias("triangles"))
+
+
 def count_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
     """Exact triangle count ``(*keys, triangles)`` of each key group of a canonical graph.
 
     A group with edges but no triangle gives 0; with no key columns the
     result is one row, 0 for an empty graph.
     """
-    found = F.size(F.array_intersect("later", "out_w"))
-    probes = triangle_probes(edges, keys)
     if not keys:
-        return probes.agg(F.coalesce(F.sum(found), F.lit(0)).cast("bigint").alias("triangles"))
-    counts = probes.groupBy(*keys).agg(F.sum(found).cast("bigint").alias("triangles"))
+        found = F.size(F.array_intersect("later", "out_w"))
+        return triangle_probes(edges, keys).agg(F.coalesce(F.sum(found), F.lit(0)).cast("bigint").alias("triangles"))
     groups = edges.select(*keys).distinct()
-    return groups.join(counts, list(keys), "left").select(
-        *keys, F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
-    )
+    return with_zeros(groups, triangle_sums(edges, keys), keys, ["triangles"])
 
 
 def with_zeros(grid: DataFrame, counts: DataFrame, on: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -193,7 +195,7 @@ def node_coloring_runs(
         .where(F.col("r.cs") == F.col("r.cd"))
         .select(*keys, F.col("r.run").alias("run"), F.col("r.cs").alias("color"), "src", "dst")
     )
-    per_class = count_triangles(mono, [*keys, "run", "color"])
+    per_class = triangle_sums(mono, [*keys, "run", "color"])
     mono_edges = mono.groupBy(*keys, "run").agg(F.count("*").alias("mono_edges"))
     mono_tri = per_class.groupBy(*keys, "run").agg(F.sum("triangles").alias("mono_triangles"))
     grid = expand_keys(groups.select(*keys), "run", range(len(colorings)))
@@ -213,7 +215,7 @@ def triangles_per_color(
     mono = edges.where(cs == cd).select(*keys, cs.alias("color"), "src", "dst")
     grid = expand_keys(groups.select(*keys), "color", range(coloring.colors))
     counts = mono.groupBy(*keys, "color").agg(F.count("*").alias("edges"))
-    tri = count_triangles(mono, [*keys, "color"])
+    tri = triangle_sums(mono, [*keys, "color"])
     out = with_zeros(grid, counts, [*keys, "color"], ["edges"])
     return out.join(tri, [*keys, "color"], "left").select(
         *keys, "color", "edges", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
@@ -247,7 +249,7 @@ def edge_partition_buckets(
     b = random_edge_buckets(edges, buckets, seed, keys)
     grid = expand_keys(groups.select(*keys), "bucket", range(buckets))
     counts = b.groupBy(*keys, "bucket").agg(F.count("*").alias("edges"))
-    tri = count_triangles(b, [*keys, "bucket"])
+    tri = triangle_sums(b, [*keys, "bucket"])
     out = with_zeros(grid, counts, [*keys, "bucket"], ["edges"])
     return out.join(tri, [*keys, "bucket"], "left").select(
         *keys, "bucket", "edges", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
@@ -260,3 +262,70 @@ def approx_triangles_edge_partition(
     """Edge-partition estimate ``(*keys, estimate)``: ``C^2`` times the triangles inside one bucket."""
     per = edge_partition_buckets(edges, buckets, seed, groups, keys)
     return per.groupBy(*keys).agg((F.sum("triangles") * F.lit(buckets * buckets)).cast("bigint").alias("estimate"))
+
+
+EXACT, COLORING, PARTITION = 0, 1, 2
+"""Kinds of subgraph counted together by :func:`triangle_methods`."""
+
+
+def triangle_methods(
+    edges: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str] = GRAPH_KEYS,
+    exact: bool = True,
+    colorings: Sequence[Coloring] = (),
+    buckets: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Exact count, median colouring estimate and edge-partition estimate, from one kernel.
+
+    Every edge is tagged, in one ``explode``, with each subgraph it belongs
+    to: the whole graph; for colouring ``r`` its colour class when both ends
+    share a colour; its edge bucket.  One triangle kernel keyed by
+    ``(*keys, kind, run, cls)`` counts them all, so the edges are shuffled
+    through one set of stages instead of one per method.  Returns
+    ``(*keys, method, repetitions, triangles)`` for each requested method
+    and every group of ``groups``, zeros included.
+    """
+    tags = []
+    if exact:
+        tags.append(F.struct(F.lit(EXACT).alias("kind"), F.lit(0).alias("run"), F.lit(0).alias("cls")))
+    for r, c in enumerate(colorings):
+        cs, cd = c(F.col("src")), c(F.col("dst"))
+        tags.append(F.when(cs == cd, F.struct(F.lit(COLORING).alias("kind"), F.lit(r).alias("run"), cs.alias("cls"))))
+    if buckets is not None:
+        b = edge_bucket(seed, buckets, *keys, "src", "dst")
+        tags.append(F.struct(F.lit(PARTITION).alias("kind"), F.lit(0).alias("run"), b.alias("cls")))
+    if not tags:
+        raise ValueError("no method requested")
+    tagged = (
+        edges.select(*keys, "src", "dst", F.explode(F.array(*tags)).alias("t"))
+        .where(F.col("t").isNotNull())
+        .select(*keys, "t.kind", "t.run", "t.cls", "src", "dst")
+    )
+    sums = triangle_sums(tagged, [*keys, "kind", "run", "cls"]).groupBy(*keys, "kind", "run").agg(
+        F.sum("triangles").alias("triangles"))
+    combos = ([(EXACT, 0)] if exact else []) + [(COLORING, r) for r in range(len(colorings))] + (
+        [(PARTITION, 0)] if buckets is not None else [])
+    grid = groups.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"), F.lit(r).alias("run")) for k, r in combos])).alias("g")
+    ).select(*keys, "g.kind", "g.run")
+    per = with_zeros(grid, sums, [*keys, "kind", "run"], ["triangles"])
+    out = []
+    if exact:
+        out.append(per.where(F.col("kind") == EXACT).select(
+            *keys, F.lit("exact").alias("method"), F.lit(1).alias("repetitions"), "triangles"))
+    if colorings:
+        scales = F.element_at(F.array(*[F.lit(c.colors * c.colors).cast("bigint") for c in colorings]), F.col("run") + 1)
+        runs = per.where(F.col("kind") == COLORING).select(*keys, (F.col("triangles") * scales).alias("estimate"))
+        out.append(median_of_runs(runs, len(colorings), keys).select(
+            *keys, F.lit("node_coloring").alias("method"), F.lit(len(colorings)).alias("repetitions"),
+            F.col("estimate").alias("triangles")))
+    if buckets is not None:
+        out.append(per.where(F.col("kind") == PARTITION).select(
+            *keys, F.lit("edge_partition").alias("method"), F.lit(1).alias("repetitions"),
+            (F.col("triangles") * F.lit(buckets * buckets)).cast("bigint").alias("triangles")))
+    result = out[0]
+    for o in out[1:]:
+        result = result.unionByName(o)
+    return result

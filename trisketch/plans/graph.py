@@ -213,17 +213,9 @@ def color_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _three_methods(canon: DataFrame, ids: DataFrame, colors: int, runs: int, seed: int) -> DataFrame:
-    """``(graph_id, method, repetitions, triangles)`` for the three methods."""
-    coloring = t.median_triangle_estimate(canon, run_colorings(colors, runs), ids, KEYS)
-    partition = t.approx_triangles_edge_partition(canon, colors, seed, ids, KEYS)
-    exact = t.with_zeros(ids, t.count_triangles(canon, KEYS), KEYS, ["triangles"])
-    return (
-        coloring.select(*KEYS, F.lit("node_coloring").alias("method"), F.lit(runs).alias("repetitions"),
-                        F.col("estimate").alias("triangles"))
-        .unionByName(partition.select(*KEYS, F.lit("edge_partition").alias("method"), F.lit(1).alias("repetitions"),
-                                      F.col("estimate").alias("triangles")))
-        .unionByName(exact.select(*KEYS, F.lit("exact").alias("method"), F.lit(1).alias("repetitions"), "triangles"))
-    )
+    """``(graph_id, method, repetitions, triangles)`` for the three methods, from one kernel."""
+    return t.triangle_methods(canon, ids, KEYS, exact=True, colorings=run_colorings(colors, runs),
+                              buckets=colors, seed=seed)
 
 
 def triangle_report(spark: SparkSession, folder: str, colors: int = COLORS, runs: int = 5) -> DataFrame:
@@ -304,13 +296,14 @@ def triangle_estimate_job(spark: SparkSession, folder: str, colors: int = COLORS
     )
     good = edge_sources.typed_edges(q)
     canon, ids = g.canonical_edges(good, KEYS), lines.select(*KEYS)
-    coloring = t.median_triangle_estimate(canon, colorings, ids, KEYS)
-    partition = t.approx_triangles_edge_partition(canon, colors, BUCKET_SEED, ids, KEYS)
-    return (
-        lines.join(coloring.withColumnRenamed("estimate", "coloring_estimate"), list(KEYS))
-        .join(partition.withColumnRenamed("estimate", "partition_estimate"), list(KEYS))
-        .select(*KEYS, "n_lines", "n_bad", "n_edges", F.lit(colors).alias("colors"), F.lit(runs).alias("repetitions"),
-                "coloring_estimate", "partition_estimate")
+    methods = t.triangle_methods(canon, ids, KEYS, exact=False, colorings=colorings, buckets=colors, seed=BUCKET_SEED)
+    est = methods.groupBy(*KEYS).agg(
+        F.max(F.when(F.col("method") == "node_coloring", F.col("triangles"))).alias("coloring_estimate"),
+        F.max(F.when(F.col("method") == "edge_partition", F.col("triangles"))).alias("partition_estimate"),
+    )
+    return lines.join(est, list(KEYS)).select(
+        *KEYS, "n_lines", "n_bad", "n_edges", F.lit(colors).alias("colors"), F.lit(runs).alias("repetitions"),
+        "coloring_estimate", "partition_estimate",
     )
 
 
@@ -329,19 +322,15 @@ def triangle_cluster_job(
     good = edge_sources.typed_edges(q)
     n_edges = q.groupBy("graph_id").agg(F.count_if("good").alias("n_edges"))
     canon, ids = g.canonical_edges(good, KEYS), n_edges.select(*KEYS)
-    out = n_edges
-    if 0 in modes:
-        approx = t.median_triangle_estimate(canon, colorings, ids, KEYS)
-        out = out.join(approx.withColumnRenamed("estimate", "approx_triangles"), list(KEYS))
-    else:
-        out = out.withColumn("approx_triangles", F.lit(None).cast("bigint"))
-    if 1 in modes:
-        exact = t.with_zeros(ids, t.exact_triangles(canon, colorings[0], KEYS), KEYS, ["triangles"])
-        out = out.join(exact.withColumnRenamed("triangles", "exact_triangles"), list(KEYS))
-    else:
-        out = out.withColumn("exact_triangles", F.lit(None).cast("bigint"))
-    return out.select(*KEYS, "n_edges", F.lit(colors).alias("colors"), F.lit(runs).alias("repetitions"),
-                      "approx_triangles", "exact_triangles")
+    methods = t.triangle_methods(canon, ids, KEYS, exact=1 in modes, colorings=colorings if 0 in modes else ())
+    est = methods.groupBy(*KEYS).agg(
+        F.max(F.when(F.col("method") == "node_coloring", F.col("triangles"))).cast("bigint").alias("approx_triangles"),
+        F.max(F.when(F.col("method") == "exact", F.col("triangles"))).cast("bigint").alias("exact_triangles"),
+    )
+    return n_edges.join(est, list(KEYS)).select(
+        *KEYS, "n_edges", F.lit(colors).alias("colors"), F.lit(runs).alias("repetitions"),
+        "approx_triangles", "exact_triangles",
+    )
 
 
 def catalog_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
