@@ -35,8 +35,21 @@ from trisketch.operators.graph import (
 )
 
 
+def _all_present(cols: Sequence[str]) -> F.Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def _oriented(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(*keys, u, w, d_w)``: each edge directed from lower to higher ``(degree, id)``."""
+    """``(*keys, u, w, d_w)``: each edge directed from lower to higher ``(degree, id)``.
+
+    Rows with a NULL key or end cannot join and are dropped up front, so the
+    degree count and the joins read the same filtered edges and Spark builds
+    them once.
+    """
+    edges = edges.where(_all_present([*keys, "src", "dst"]))
     deg = vertex_degrees(edges, keys)
     ds = deg.select(*keys, F.col("id").alias("src"), F.col("degree").alias("d_src"))
     dd = deg.select(*keys, F.col("id").alias("dst"), F.col("degree").alias("d_dst"))
@@ -56,9 +69,13 @@ def triangle_probes(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataF
     ``later`` holds the out-neighbours of ``u`` ranked above ``w`` and
     ``out_w`` those of ``w``; their intersection is the set of third vertices.
     """
+    # The adjacency feeds both sides of the self-join below.  Stating the
+    # not-null filter that the join would otherwise infer for one side only
+    # keeps both sides' plans identical, so Spark computes the adjacency once
+    # and reuses its shuffle.
     adj = _oriented(edges, keys).groupBy(*keys, "u").agg(
         F.array_sort(F.collect_list(F.struct("d_w", "w"))).alias("out")
-    )
+    ).where(_all_present([*keys, "u"]))
     remaining = F.size("out") - F.col("pos") - 1
     probes = (
         adj.select(*keys, "u", "out", F.posexplode("out").alias("pos", "x"))
@@ -311,21 +328,22 @@ def triangle_methods(
         F.struct(F.lit(k).alias("kind"), F.lit(r).alias("run")) for k, r in combos])).alias("g")
     ).select(*keys, "g.kind", "g.run")
     per = with_zeros(grid, sums, [*keys, "kind", "run"], ["triangles"])
-    out = []
+    # One aggregation per group computes every method, then the methods are
+    # unpivoted into rows.  Filtering ``per`` by kind in separate branches would
+    # let the optimizer push each filter into the kernel and run it per method.
+    kind = F.col("kind")
+    figures = []
     if exact:
-        out.append(per.where(F.col("kind") == EXACT).select(
-            *keys, F.lit("exact").alias("method"), F.lit(1).alias("repetitions"), "triangles"))
+        figures.append(F.struct(F.lit("exact").alias("method"), F.lit(1).alias("repetitions"),
+                                F.sum(F.when(kind == EXACT, F.col("triangles"))).cast("bigint").alias("triangles")))
     if colorings:
         scales = F.element_at(F.array(*[F.lit(c.colors * c.colors).cast("bigint") for c in colorings]), F.col("run") + 1)
-        runs = per.where(F.col("kind") == COLORING).select(*keys, (F.col("triangles") * scales).alias("estimate"))
-        out.append(median_of_runs(runs, len(colorings), keys).select(
-            *keys, F.lit("node_coloring").alias("method"), F.lit(len(colorings)).alias("repetitions"),
-            F.col("estimate").alias("triangles")))
+        estimates = F.collect_list(F.when(kind == COLORING, F.col("triangles") * scales))
+        figures.append(F.struct(F.lit("node_coloring").alias("method"), F.lit(len(colorings)).alias("repetitions"),
+                                median_of(estimates, len(colorings)).cast("bigint").alias("triangles")))
     if buckets is not None:
-        out.append(per.where(F.col("kind") == PARTITION).select(
-            *keys, F.lit("edge_partition").alias("method"), F.lit(1).alias("repetitions"),
-            (F.col("triangles") * F.lit(buckets * buckets)).cast("bigint").alias("triangles")))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+        figures.append(F.struct(F.lit("edge_partition").alias("method"), F.lit(1).alias("repetitions"),
+                                (F.sum(F.when(kind == PARTITION, F.col("triangles"))) * F.lit(buckets * buckets))
+                                .cast("bigint").alias("triangles")))
+    per_group = per.groupBy(*keys).agg(F.array(*figures).alias("m"))
+    return per_group.select(*keys, F.explode("m").alias("m")).select(*keys, "m.method", "m.repetitions", "m.triangles")
