@@ -347,3 +347,36 @@ def triangle_methods(
                                 .cast("bigint").alias("triangles")))
     per_group = per.groupBy(*keys).agg(F.array(*figures).alias("m"))
     return per_group.select(*keys, F.explode("m").alias("m")).select(*keys, "m.method", "m.repetitions", "m.triangles")
+
+
+def vertex_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """Per vertex: ``degree``, the ``triangles`` through it and its local clustering coefficient.
+
+    Each listed triangle credits its three vertices; the credits are summed
+    with map-side partial aggregation, so a task ships at most one row per
+    vertex it saw.  ``clustering = 2 T / (d (d - 1))``, NULL below degree 2.
+    """
+    tri = list_triangles(edges, keys).select(*keys, F.explode(F.array("u", "w", "x")).alias("id"))
+    per = tri.groupBy(*keys, "id").agg(F.count("*").alias("triangles"))
+    deg = vertex_degrees(edges, keys)
+    out = with_zeros(deg, per, [*keys, "id"], ["triangles"])
+    pairs = F.col("degree") * (F.col("degree") - 1)
+    return out.select(
+        *keys, "id", "degree", "triangles",
+        F.when(F.col("degree") >= 2, 2.0 * F.col("triangles") / pairs).alias("clustering"),
+    )
+
+
+def transitivity(edges: DataFrame, groups: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """Per group: ``triangles``, ``wedges`` (paths of two edges) and ``3 T / wedges``.
+
+    Wedges are ``sum d (d - 1) / 2`` over the vertex degrees; the ratio is the
+    global clustering coefficient, NULL for a graph without wedges.
+    """
+    deg = vertex_degrees(edges, keys)
+    wedges = deg.groupBy(*keys).agg(
+        F.sum(F.col("degree") * (F.col("degree") - 1) / 2).cast("bigint").alias("wedges"))
+    out = with_zeros(groups.select(*keys), triangle_sums(edges, keys), keys, ["triangles"])
+    out = with_zeros(out, wedges, keys, ["wedges"])
+    return out.select(*keys, "triangles", "wedges",
+                      F.try_divide(3.0 * F.col("triangles"), F.nullif(F.col("wedges"), F.lit(0))).alias("transitivity"))

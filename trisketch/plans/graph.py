@@ -162,6 +162,17 @@ def exact_triangles(spark: SparkSession, folder: str) -> DataFrame:
     return t.with_zeros(ids, t.exact_triangles(canon, base_coloring(), KEYS), KEYS, ["triangles"])
 
 
+def vertex_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per graph and vertex: degree, triangles through it and its local clustering coefficient."""
+    return t.vertex_triangles(canonical_edges(spark, folder), KEYS)
+
+
+def graph_transitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per graph: triangles, wedges and the global clustering coefficient ``3 T / wedges``."""
+    canon, ids = _canonical(spark, folder)
+    return t.transitivity(canon, ids, KEYS)
+
+
 # ---------------------------------------------------------------- estimators
 
 

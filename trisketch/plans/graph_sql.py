@@ -248,6 +248,25 @@ SELECT lines.graph_id, CAST(n_edges AS BIGINT) AS n_edges, {COLORS} AS colors, {
        CAST(med.est AS BIGINT) AS approx_triangles, CAST(exact.n AS BIGINT) AS exact_triangles
 FROM lines JOIN med USING (graph_id) JOIN exact USING (graph_id)"""
 
+VERTEX_TRIANGLES = f"""
+{WITH_TRIANGLES},
+deg AS (SELECT graph_id, id, count(*) AS d FROM ({_ENDS}) GROUP BY graph_id, id),
+per AS (SELECT graph_id, v AS id, count(*) AS n FROM (
+    SELECT graph_id, x AS v FROM tri UNION ALL SELECT graph_id, y FROM tri UNION ALL SELECT graph_id, z FROM tri)
+    GROUP BY graph_id, v)
+SELECT deg.graph_id, deg.id, CAST(d AS BIGINT) AS degree, CAST(coalesce(n, 0) AS BIGINT) AS triangles,
+       CASE WHEN d >= 2 THEN 2.0 * coalesce(n, 0) / (d * (d - 1)) END AS clustering
+FROM deg LEFT JOIN per USING (graph_id, id)"""
+
+GRAPH_TRANSITIVITY = f"""
+{WITH_TRIANGLES},
+deg AS (SELECT graph_id, id, count(*) AS d FROM ({_ENDS}) GROUP BY graph_id, id),
+w AS (SELECT graph_id, sum(d * (d - 1) / 2) AS wedges FROM deg GROUP BY graph_id),
+t AS (SELECT graph_id, count(*) AS n FROM tri GROUP BY graph_id)
+SELECT graphs.graph_id, CAST(coalesce(t.n, 0) AS BIGINT) AS triangles, CAST(coalesce(w.wedges, 0) AS BIGINT) AS wedges,
+       3.0 * coalesce(t.n, 0) / nullif(coalesce(w.wedges, 0), 0) AS transitivity
+FROM graphs LEFT JOIN t USING (graph_id) LEFT JOIN w USING (graph_id)"""
+
 GRAPH_SQL = {
     "canonical_edges": CANONICAL_EDGES,
     "edge_count": EDGE_COUNT,
@@ -272,4 +291,6 @@ GRAPH_SQL = {
     "edge_line_quality": EDGE_LINE_QUALITY,
     "catalog_triangle_counts": CATALOG_TRIANGLE_COUNTS,
     "triangle_cluster_job": TRIANGLE_CLUSTER_JOB,
+    "vertex_triangles": VERTEX_TRIANGLES,
+    "graph_transitivity": GRAPH_TRANSITIVITY,
 }
