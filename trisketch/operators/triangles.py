@@ -33,6 +33,17 @@ from trisketch.operators.graph import (
     random_edge_buckets,
     vertex_degrees,
 )
+from trisketch.workspace import checkpoint_root
+
+
+CHECKPOINT_SETTING = "trisketch.triangles.checkpoint"
+
+
+def use_checkpoint(spark, checkpoint: bool | None) -> bool:
+    """Whether to checkpoint the out-neighbourhoods: the argument, else the session setting (default on)."""
+    if checkpoint is not None:
+        return checkpoint
+    return spark.conf.get(CHECKPOINT_SETTING, "true").lower() == "true"
 
 
 def _all_present(cols: Sequence[str]) -> F.Column:
@@ -63,11 +74,16 @@ def _oriented(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def triangle_probes(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+def triangle_probes(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None) -> DataFrame:
     """``(*keys, w, u, later, out_w)`` per oriented edge ``u -> w`` that can close a triangle.
 
     ``later`` holds the out-neighbours of ``u`` ranked above ``w`` and
     ``out_w`` those of ``w``; their intersection is the set of third vertices.
+    The out-neighbourhoods are checkpointed: written once to
+    ``spark.checkpoint.dir`` and read back, so the lineage is cut there and a
+    lost executor re-reads them instead of recomputing degrees and joins.
+    ``checkpoint=False``, or the session setting
+    ``trisketch.triangles.checkpoint=false``, keeps the plan lazy instead.
     """
     # The adjacency feeds both sides of the self-join below.  Stating the
     # not-null filter that the join would otherwise infer for one side only
@@ -76,6 +92,9 @@ def triangle_probes(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataF
     adj = _oriented(edges, keys).groupBy(*keys, "u").agg(
         F.array_sort(F.collect_list(F.struct("d_w", "w"))).alias("out")
     ).where(_all_present([*keys, "u"]))
+    if use_checkpoint(edges.sparkSession, checkpoint):
+        checkpoint_root(edges.sparkSession)
+        adj = adj.checkpoint(eager=True)
     remaining = F.size("out") - F.col("pos") - 1
     probes = (
         adj.select(*keys, "u", "out", F.posexplode("out").alias("pos", "x"))
@@ -91,20 +110,20 @@ def triangle_probes(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataF
     return probes.join(out_ids, [*keys, "w"])
 
 
-def list_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+def list_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None) -> DataFrame:
     """Every triangle once, as ``(*keys, u, w, x)`` in increasing rank."""
-    return triangle_probes(edges, keys).select(
+    return triangle_probes(edges, keys, checkpoint).select(
         *keys, "u", "w", F.explode(F.array_intersect("later", "out_w")).alias("x")
     )
 
 
-def triangle_sums(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+def triangle_sums(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None) -> DataFrame:
     """``(*keys, triangles)`` for the key groups with at least one triangle."""
     found = F.size(F.array_intersect("later", "out_w"))
-    return triangle_probes(edges, keys).groupBy(*keys).agg(F.sum(found).cast("bigint").alias("triangles"))
+    return triangle_probes(edges, keys, checkpoint).groupBy(*keys).agg(F.sum(found).cast("bigint").alias("triangles"))
 
 
-def count_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+def count_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None) -> DataFrame:
     """Exact triangle count ``(*keys, triangles)`` of each key group of a canonical graph.
 
     A group with edges but no triangle gives 0; with no key columns the
@@ -112,9 +131,9 @@ def count_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataF
     """
     if not keys:
         found = F.size(F.array_intersect("later", "out_w"))
-        return triangle_probes(edges, keys).agg(F.coalesce(F.sum(found), F.lit(0)).cast("bigint").alias("triangles"))
+        return triangle_probes(edges, keys, checkpoint).agg(F.coalesce(F.sum(found), F.lit(0)).cast("bigint").alias("triangles"))
     groups = edges.select(*keys).distinct()
-    return with_zeros(groups, triangle_sums(edges, keys), keys, ["triangles"])
+    return with_zeros(groups, triangle_sums(edges, keys, checkpoint), keys, ["triangles"])
 
 
 def with_zeros(grid: DataFrame, counts: DataFrame, on: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -293,6 +312,7 @@ def triangle_methods(
     colorings: Sequence[Coloring] = (),
     buckets: int | None = None,
     seed: int = 0,
+    checkpoint: bool | None = None,
 ) -> DataFrame:
     """Exact count, median colouring estimate and edge-partition estimate, from one kernel.
 
@@ -320,7 +340,7 @@ def triangle_methods(
         .where(F.col("t").isNotNull())
         .select(*keys, "t.kind", "t.run", "t.cls", "src", "dst")
     )
-    sums = triangle_sums(tagged, [*keys, "kind", "run", "cls"]).groupBy(*keys, "kind", "run").agg(
+    sums = triangle_sums(tagged, [*keys, "kind", "run", "cls"], checkpoint).groupBy(*keys, "kind", "run").agg(
         F.sum("triangles").alias("triangles"))
     combos = ([(EXACT, 0)] if exact else []) + [(COLORING, r) for r in range(len(colorings))] + (
         [(PARTITION, 0)] if buckets is not None else [])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import Coloring
 from trisketch.functions.stats import ratio
+from trisketch.operators.frequency import side_by_side
 from trisketch.operators import graph as g
 from trisketch.operators import triangles as t
 from trisketch.sources import edges as edge_sources
@@ -386,7 +387,7 @@ def copurchase_triangles(spark: SparkSession, folder: str) -> DataFrame:
     tri = t.count_triangles(edges, ())
     stats = edges.agg(F.count("*").alias("n_edges"))
     n_vertices = g.vertices(_single_graph(edges), KEYS).agg(F.count("*").alias("n_vertices"))
-    return _one_row(stats, n_vertices, tri)
+    return side_by_side(stats, n_vertices, tri)
 
 
 def copurchase_coloring_estimate(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,20 +396,3 @@ def copurchase_coloring_estimate(spark: SparkSession, folder: str) -> DataFrame:
     ids = spark.range(1).select(F.lit(0).cast("bigint").alias("graph_id"))
     est = t.approx_triangles_node_coloring(edges, base_coloring(), ids, KEYS)
     return est.select("mono_edges", "estimate")
-
-
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Side by side, the columns of several one-row frames, as one row.
-
-    Combined by a union and a global aggregate instead of a join, so no
-    Cartesian product is planned.
-    """
-    cols = [c for f in frames for c in f.columns]
-    typed = {f.schema[c].name: f.schema[c].dataType for f in frames for c in f.columns}
-    parts = [f.select(*[(F.col(c) if c in f.columns else F.lit(None).cast(typed[c])).alias(c) for c in cols])
-             for f in frames]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.agg(*[F.max(c).alias(c) for c in cols])
-

@@ -35,6 +35,11 @@ def check_sketch_params(depth: int, width: int, k: int, left: int, right: int) -
     fq.check_range(left, right)
 
 
+def sketch_spec(depth: int = 3, width: int = SKETCH_WIDTH, seed: int = 0) -> SketchSpec:
+    """The standard three-row sketch of the given width, or a seeded one of another depth."""
+    return SketchSpec.standard(width) if depth == 3 else SketchSpec.seeded(depth, width, seed)
+
+
 def item_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded items of ``item_events`` as a stream; undecoded (NULL) items are dropped."""
     stream = table_stream(spark, table_path(folder, "item_events"), ITEM_EVENTS_SCHEMA)
@@ -133,10 +138,11 @@ def read_item_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- threshold ingestion
 
 
-def _event_ingest(spark: SparkSession, folder: str, name: str, **kw) -> tuple[ThresholdIngest, bool]:
+def _event_ingest(spark: SparkSession, folder: str, name: str, spec: SketchSpec | None = None,
+                  left: int = LEFT, right: int = RIGHT, **kw) -> tuple[ThresholdIngest, bool]:
     n = decoded_items(spark, folder).count()
-    ingest = ThresholdIngest(run_dir(spark, name), math.ceil(THRESHOLD_SHARE * n), LEFT, RIGHT,
-                             SketchSpec.standard(SKETCH_WIDTH), **kw)
+    ingest = ThresholdIngest(run_dir(spark, name), math.ceil(THRESHOLD_SHARE * n), left, right,
+                             spec or sketch_spec(), **kw)
     done = ingest.run(item_event_stream(spark, folder))
     return ingest, done
 
@@ -157,7 +163,7 @@ def stream_frequency_report_job(spark: SparkSession, folder: str, depth: int = 3
                                 k: int = TOP_K, left: int = LEFT, right: int = RIGHT) -> DataFrame:
     """Threshold ingestion of the decoded stream into state tables, then the frequency report."""
     check_sketch_params(depth, width, k, left, right)
-    ingest, _ = _event_ingest(spark, folder, "stream_frequency_report_job")
+    ingest, _ = _event_ingest(spark, folder, "stream_frequency_report_job", sketch_spec(depth, width), left, right)
     return ingest.report(spark, k)
 
 
@@ -167,6 +173,6 @@ def count_sketch_stream_job(spark: SparkSession, folder: str, depth: int = 3, wi
     check_sketch_params(depth, width, k, left, right)
     n = read_table(spark, folder, "item_lines").count()
     ingest = ThresholdIngest(run_dir(spark, "count_sketch_stream_job"), math.ceil(THRESHOLD_SHARE * n),
-                             left, right, SketchSpec.standard(width), quarantine_bad=True)
+                             left, right, sketch_spec(depth, width), quarantine_bad=True)
     ingest.run(item_line_stream(spark, folder))
     return ingest.report(spark, k)
