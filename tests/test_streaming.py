@@ -86,7 +86,7 @@ def test_replayed_partial_batch_is_not_double_counted(spark, scratch):
 
         def process(self, batch, epoch_id):
             if epoch_id == 1 and not FailOnce.failed:
-                batch.groupBy().count().write.mode("overwrite").parquet(f"{self.counts_deltas}/epoch={epoch_id}")
+                batch.limit(1).select("received_at").write.mode("overwrite").parquet(f"{self.deltas}/epoch={epoch_id}")
                 FailOnce.failed = True
                 raise RuntimeError("made-up crash in the middle of a batch's writes")
             super().process(batch, epoch_id)

@@ -9,11 +9,13 @@ admitted batches.
 
 Protocol, one ``foreachBatch`` per micro-batch:
 
-1. Aggregate the micro-batch per second (rows, in-range rows, newest receive
-   time) and per ``(second, item)``, and write both as deltas under the epoch
-   id, replacing any partial write of an earlier attempt of that epoch.  A
-   restart replays uncommitted epochs with the same rows, so no batch is lost
-   or counted twice.
+1. Aggregate the micro-batch per ``(second, item)``, folding every row
+   without an in-range item into one NULL item per second, with the row count
+   and the newest receive time, and write it as the epoch's delta, replacing
+   any partial write of an earlier attempt of that epoch.  One table carries
+   the rows and in-range rows per second and the histogram.  A restart replays
+   uncommitted epochs with the same rows, so no batch is lost or counted
+   twice.
 2. Derive the ledger from all deltas: rows per second and, by a two-level
    prefix sum, the rows before each second.  Admission follows.
 3. Once the newest receive time is more than the allowed lateness past the
@@ -96,34 +98,29 @@ class ThresholdIngest:
         if self.threshold < 0:
             raise ValueError("the threshold must not be negative")
 
-    # paths
     @property
-    def counts_deltas(self) -> str:
-        return f"{self.out}/deltas/counts"
-
-    @property
-    def hist_deltas(self) -> str:
-        return f"{self.out}/deltas/hist"
+    def deltas(self) -> str:
+        """Folder of the per-epoch deltas ``(batch_start, item, freq, newest)``."""
+        return f"{self.out}/deltas"
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        """Write this micro-batch's deltas, then check whether the admitted set is settled."""
-        rows = batch.select(batch_second().alias("batch_start"), "received_at", "item").persist()
-        in_range = F.col("item").between(self.left, self.right)
-        rows.groupBy("batch_start").agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(in_range).alias("n_in_range"),
-            F.max("received_at").alias("newest"),
-        ).write.mode("overwrite").parquet(f"{self.counts_deltas}/epoch={epoch_id}")
-        rows.where(in_range).groupBy("batch_start", "item").agg(F.count("*").alias("freq")) \
-            .write.mode("overwrite").parquet(f"{self.hist_deltas}/epoch={epoch_id}")
+        """Write this micro-batch's delta, then check whether the admitted set is settled."""
+        spark = batch.sparkSession
+        item = F.col("item")
+        path = f"{self.deltas}/epoch={epoch_id}"
+        batch.groupBy(
+            batch_second().alias("batch_start"),
+            F.when(item.between(self.left, self.right), item).alias("item"),
+        ).agg(
+            F.count("*").alias("freq"), F.max("received_at").alias("newest"),
+        ).write.mode("overwrite").parquet(path)
         if self.quarantine_bad:
             batch.where(~F.col("good")).select("line_id", "received_at", "feed", "line") \
                 .write.mode("overwrite").parquet(f"{self.out}/quarantine/epoch={epoch_id}")
         if self.lateness is not None:
-            seen = rows.agg(F.count("*").alias("n"), F.max("received_at").alias("t")).first()
-            self._observe(seen["n"], seen["t"])
-            self.settled = self._is_settled(batch.sparkSession)
-        rows.unpersist()
+            seen = spark.read.parquet(path).agg(F.sum("freq").alias("n"), F.max("newest").alias("t")).first()
+            self._observe(seen["n"] or 0, seen["t"])
+            self.settled = self._is_settled(spark)
         self.epochs += 1
 
     def _observe(self, n: int, newest: dt.datetime | None) -> None:
@@ -135,10 +132,10 @@ class ThresholdIngest:
         """Rows seen and newest receive time of the epochs already written, after a restart."""
         self.rows_seen, self.newest, self.crossing = 0, None, None
         try:
-            done = spark.read.parquet(self.counts_deltas)
+            done = spark.read.parquet(self.deltas)
         except Exception:
             return
-        row = done.agg(F.sum("n_rows").alias("n"), F.max("newest").alias("t")).first()
+        row = done.agg(F.sum("freq").alias("n"), F.max("newest").alias("t")).first()
         self._observe(row["n"] or 0, row["t"])
 
     def _is_settled(self, spark: SparkSession) -> bool:
@@ -155,9 +152,10 @@ class ThresholdIngest:
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """Per second seen so far: ``batch_start, n_rows, n_in_range, rows_before, admitted``."""
-        deltas = spark.read.parquet(self.counts_deltas)
+        deltas = spark.read.parquet(self.deltas)
         per = deltas.groupBy("batch_start").agg(
-            F.sum("n_rows").cast("bigint").alias("n_rows"), F.sum("n_in_range").cast("bigint").alias("n_in_range")
+            F.sum("freq").cast("bigint").alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("item").isNotNull(), F.col("freq"))), F.lit(0)).cast("bigint").alias("n_in_range"),
         )
         return rows_before(per).select(
             "batch_start", "n_rows", "n_in_range", "rows_before",
@@ -196,7 +194,8 @@ class ThresholdIngest:
         ledger = spark.read.parquet(f"{self.out}/ledger")
         admitted = ledger.where("admitted").select("batch_start")
         hist = (
-            spark.read.parquet(self.hist_deltas)
+            spark.read.parquet(self.deltas)
+            .where(F.col("item").isNotNull())
             .join(admitted, "batch_start", "left_semi")
             .groupBy("item")
             .agg(F.sum("freq").cast("bigint").alias("freq"))
