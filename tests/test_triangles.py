@@ -162,3 +162,25 @@ def test_degree_orientation_bounds_hub_lists(spark):
     longest = probes.agg(F.max(F.size("out_w"))).first()[0]
     assert longest <= (2 * canon.count()) ** 0.5 + 1
     assert t.count_triangles(canon).first()["triangles"] == 398
+
+
+@pytest.mark.parametrize("limit", [1, 2, 5])
+def test_chunked_out_neighbourhoods_count_the_same(spark, limit):
+    rnd = random.Random(21 + limit)
+    rows, graphs = [], {}
+    for gid in (1, 2):
+        edges = [(rnd.randrange(35), rnd.randrange(35)) for _ in range(220)] + [(0, v) for v in range(1, 35)]
+        graphs[gid] = edges
+        rows += [(gid, a, b) for a, b in edges]
+    canon = g.canonical_edges(spark.createDataFrame(rows, "graph_id bigint, src bigint, dst bigint"))
+    got = {r["graph_id"]: r["triangles"] for r in t.count_triangles(canon, max_out_neighbours=limit).collect()}
+    assert got == {gid: brute_force(e) for gid, e in graphs.items()}
+    listed = t.list_triangles(canon, max_out_neighbours=limit)
+    assert listed.count() == listed.distinct().count() == sum(got.values())
+    probes = t.triangle_probes(canon, max_out_neighbours=limit)
+    assert probes.agg(F.max(F.size("out_w"))).first()[0] <= 4 * limit + 8
+
+
+def test_lazy_kernel_without_checkpoint(spark):
+    canon = g.canonical_edges(graph_df(spark, complete(9)))
+    assert t.count_triangles(canon, checkpoint=False).first()["triangles"] == 84

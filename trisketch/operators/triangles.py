@@ -4,7 +4,8 @@ The exact kernel orients every edge of a simple graph from its lower-ranked
 to its higher-ranked end, ranking vertices by ``(degree, id)``.  Each vertex
 then gathers its out-neighbours, sorted by rank; in this orientation every
 out-neighbourhood has at most ``sqrt(2m)`` vertices, even around hubs whose
-degree is a large share of the graph.  For each oriented edge ``u -> w`` the
+degree is a large share of the graph, and out-neighbourhoods above a fixed
+limit are further split into hashed chunks.  For each oriented edge ``u -> w`` the
 triangles through it are the out-neighbours of ``u`` ranked above ``w`` that
 are also out-neighbours of ``w``: one ``array_intersect`` per edge.  Every
 triangle is found exactly once, at its lowest-ranked vertex and its middle
@@ -74,27 +75,67 @@ def _oriented(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def triangle_probes(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None) -> DataFrame:
+MAX_OUT_NEIGHBOURS = 50_000
+"""Longest out-neighbourhood array gathered on one row; longer ones are split into hashed chunks."""
+
+
+def _neighbour_chunks(oriented: DataFrame, keys: Sequence[str], limit: int) -> int:
+    """Chunks per out-neighbourhood so that no chunk much exceeds ``limit``: 1 unless a vertex is larger.
+
+    An out-degree never exceeds the vertex's degree, and the largest degree is
+    the largest ``d_w`` (the top-ranked vertex only receives edges), so a scan
+    settles the usual case; out-degrees are counted only when a degree is
+    above the limit.
+    """
+    if (oriented.agg(F.max("d_w")).first()[0] or 0) <= limit:
+        return 1
+    top = oriented.groupBy(*keys, "u").count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-top // limit))
+
+
+def triangle_probes(
+    edges: DataFrame,
+    keys: Sequence[str] = GRAPH_KEYS,
+    checkpoint: bool | None = None,
+    max_out_neighbours: int | None = None,
+) -> DataFrame:
     """``(*keys, w, u, later, out_w)`` per oriented edge ``u -> w`` that can close a triangle.
 
     ``later`` holds the out-neighbours of ``u`` ranked above ``w`` and
     ``out_w`` those of ``w``; their intersection is the set of third vertices.
-    The out-neighbourhoods are checkpointed: written once to
+
+    The oriented edges are checkpointed: written once to
     ``spark.checkpoint.dir`` and read back, so the lineage is cut there and a
     lost executor re-reads them instead of recomputing degrees and joins.
     ``checkpoint=False``, or the session setting
     ``trisketch.triangles.checkpoint=false``, keeps the plan lazy instead.
+
+    When a checkpoint is taken (or ``max_out_neighbours`` is given), the
+    largest out-degree is measured.  If it exceeds ``max_out_neighbours``
+    (default :data:`MAX_OUT_NEIGHBOURS`), every out-neighbourhood is split by
+    a hash of the neighbour id into ``K`` chunks, and each probe pairs chunk
+    ``c`` of ``u`` with chunk ``c`` of ``w``: a third vertex lies in exactly one
+    chunk, so every triangle is still found once, and no gathered array or
+    aggregation group grows past about the limit however large the graph.
     """
+    spark = edges.sparkSession
+    oriented = _oriented(edges, keys).where(_all_present([*keys, "u"]))
+    chunks = 1
+    if use_checkpoint(spark, checkpoint):
+        checkpoint_root(spark)
+        oriented = oriented.checkpoint(eager=True)
+        chunks = _neighbour_chunks(oriented, keys, max_out_neighbours or MAX_OUT_NEIGHBOURS)
+    elif max_out_neighbours is not None:
+        chunks = _neighbour_chunks(oriented, keys, max_out_neighbours)
+    if chunks > 1:
+        return _chunked_probes(oriented, keys, chunks)
     # The adjacency feeds both sides of the self-join below.  Stating the
     # not-null filter that the join would otherwise infer for one side only
     # keeps both sides' plans identical, so Spark computes the adjacency once
     # and reuses its shuffle.
-    adj = _oriented(edges, keys).groupBy(*keys, "u").agg(
+    adj = oriented.groupBy(*keys, "u").agg(
         F.array_sort(F.collect_list(F.struct("d_w", "w"))).alias("out")
     ).where(_all_present([*keys, "u"]))
-    if use_checkpoint(edges.sparkSession, checkpoint):
-        checkpoint_root(edges.sparkSession)
-        adj = adj.checkpoint(eager=True)
     remaining = F.size("out") - F.col("pos") - 1
     probes = (
         adj.select(*keys, "u", "out", F.posexplode("out").alias("pos", "x"))
@@ -110,20 +151,52 @@ def triangle_probes(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoi
     return probes.join(out_ids, [*keys, "w"])
 
 
-def list_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None) -> DataFrame:
+def _chunked_probes(oriented: DataFrame, keys: Sequence[str], chunks: int) -> DataFrame:
+    """Probes over out-neighbourhoods split into ``chunks`` hashed parts (see :func:`triangle_probes`)."""
+    chunk = F.pmod(F.xxhash64(F.col("w")), F.lit(chunks)).cast("int")
+    parts = (
+        oriented.select(*keys, "u", "w", "d_w", chunk.alias("c"))
+        .groupBy(*keys, "u", "c")
+        .agg(F.collect_list(F.struct("d_w", "w")).alias("part"))
+        .where(_all_present([*keys, "u", "c"]))
+    )
+
+    def above(s):
+        return (s["d_w"] > F.col("d_w")) | ((s["d_w"] == F.col("d_w")) & (s["w"] > F.col("w")))
+
+    probes = (
+        oriented.select(*keys, "u", "w", "d_w")
+        .join(parts, [*keys, "u"])
+        .select(*keys, "u", "w", "c", F.transform(F.filter("part", above), lambda s: s["w"]).alias("later"))
+        .where(F.size("later") > 0)
+    )
+    out_ids = parts.select(*keys, F.col("u").alias("w"), "c", F.transform("part", lambda s: s["w"]).alias("out_w"))
+    return probes.join(out_ids, [*keys, "w", "c"]).drop("c")
+
+
+def list_triangles(
+    edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None,
+    max_out_neighbours: int | None = None,
+) -> DataFrame:
     """Every triangle once, as ``(*keys, u, w, x)`` in increasing rank."""
-    return triangle_probes(edges, keys, checkpoint).select(
+    return triangle_probes(edges, keys, checkpoint, max_out_neighbours).select(
         *keys, "u", "w", F.explode(F.array_intersect("later", "out_w")).alias("x")
     )
 
 
-def triangle_sums(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None) -> DataFrame:
+def triangle_sums(
+    edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None,
+    max_out_neighbours: int | None = None,
+) -> DataFrame:
     """``(*keys, triangles)`` for the key groups with at least one triangle."""
     found = F.size(F.array_intersect("later", "out_w"))
-    return triangle_probes(edges, keys, checkpoint).groupBy(*keys).agg(F.sum(found).cast("bigint").alias("triangles"))
+    return triangle_probes(edges, keys, checkpoint, max_out_neighbours).groupBy(*keys).agg(F.sum(found).cast("bigint").alias("triangles"))
 
 
-def count_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None) -> DataFrame:
+def count_triangles(
+    edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None,
+    max_out_neighbours: int | None = None,
+) -> DataFrame:
     """Exact triangle count ``(*keys, triangles)`` of each key group of a canonical graph.
 
     A group with edges but no triangle gives 0; with no key columns the
@@ -131,9 +204,9 @@ def count_triangles(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoi
     """
     if not keys:
         found = F.size(F.array_intersect("later", "out_w"))
-        return triangle_probes(edges, keys, checkpoint).agg(F.coalesce(F.sum(found), F.lit(0)).cast("bigint").alias("triangles"))
+        return triangle_probes(edges, keys, checkpoint, max_out_neighbours).agg(F.coalesce(F.sum(found), F.lit(0)).cast("bigint").alias("triangles"))
     groups = edges.select(*keys).distinct()
-    return with_zeros(groups, triangle_sums(edges, keys, checkpoint), keys, ["triangles"])
+    return with_zeros(groups, triangle_sums(edges, keys, checkpoint, max_out_neighbours), keys, ["triangles"])
 
 
 def with_zeros(grid: DataFrame, counts: DataFrame, on: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
