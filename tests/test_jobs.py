@@ -110,3 +110,15 @@ def test_feed_sketches_merge_to_whole(spark, small):
     merged = {(r["j"], r["bucket"]): r["c"] for r in feeds.groupBy("j", "bucket").agg(F.sum("counter").alias("c")).collect()}
     whole = {(r["j"], r["bucket"]): r["counter"] for r in frequency.count_sketch(spark, small).collect()}
     assert {k: v for k, v in merged.items() if v} == {k: v for k, v in whole.items() if v}
+
+
+def test_quarantine_of_empty_and_all_good_input(spark, scratch):
+    from trisketch.sources import edges
+
+    schema = "line_id bigint, graph_id bigint, path string, line_no bigint, line string"
+    empty = edges.quarantine_edge_lines(spark.createDataFrame([], schema), f"{scratch}/empty")
+    assert empty.count() == 0 and dict(empty.dtypes)["good"] == "boolean"
+    good = spark.createDataFrame([(1, 7, "f", 1, "1,2"), (2, 7, "f", 2, " 3 , 4 ,x")], schema)
+    q = edges.quarantine_edge_lines(good, f"{scratch}/good")
+    assert sorted((r["src"], r["dst"]) for r in edges.typed_edges(q).collect()) == [(1, 2), (3, 4)]
+    assert edges.quarantined_edge_lines(q).count() == 0
