@@ -1,5 +1,6 @@
 """Jobs whose results are open (seeded buckets) or errors, checked by their stated properties."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -86,6 +87,8 @@ def test_parameter_checks(spark, small):
 def test_strict_readers_fail_on_bad_lines(spark, small):
     with pytest.raises(Exception, match="bad edge-list line"):
         graph.read_edge_list(spark, small).collect()
+    with pytest.raises(Exception, match="bad edge-list line"):
+        graph.read_edge_list(spark, small).count()
     with pytest.raises(Exception, match="bad item line"):
         streaming.read_item_stream(spark, small)
 
@@ -122,3 +125,17 @@ def test_quarantine_of_empty_and_all_good_input(spark, scratch):
     q = edges.quarantine_edge_lines(good, f"{scratch}/good")
     assert sorted((r["src"], r["dst"]) for r in edges.typed_edges(q).collect()) == [(1, 2), (3, 4)]
     assert edges.quarantined_edge_lines(q).count() == 0
+
+
+def test_strict_readers_keep_clean_lines(spark):
+    from trisketch.sources import edges, items
+
+    # Made-up clean lines in both formats.
+    lines = spark.createDataFrame([(1, 5, " 1 , 2 ,x"), (2, 5, "+3,-4")], "line_id bigint, graph_id bigint, line string")
+    assert sorted(tuple(r) for r in edges.read_edge_list(lines).collect()) == [(1, 5, 1, 2), (2, 5, 3, -4)]
+    raw = spark.createDataFrame([(1, dt.datetime(2026, 3, 2, 8, 0, 1), "f", "007")],
+                                "line_id bigint, received_at timestamp, feed string, line string")
+    assert [tuple(r) for r in items.read_item_lines_strict(raw).collect()] == [(1, dt.datetime(2026, 3, 2, 8, 0, 1), 7)]
+    bad = raw.union(spark.createDataFrame([(2, dt.datetime(2026, 3, 2, 8, 0, 2), "f", "x")], raw.schema))
+    with pytest.raises(Exception, match="bad item line"):
+        items.read_item_lines_strict(bad).count()

@@ -121,14 +121,14 @@ def streaming_item_line_quarantine(spark: SparkSession, folder: str) -> DataFram
 def read_item_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Strict stream of integers from ``item_lines``; a bad line fails its batch and the job.
 
-    The check is part of the written projection, so the failing micro-batch
-    commits nothing and no later batch runs.
+    The check is a filter that raises on a bad line, so the failing
+    micro-batch commits nothing and no later batch runs.
     """
     out = run_dir(spark, "read_item_stream")
     stream = item_line_stream(spark, folder)
     bad = F.raise_error(F.concat(F.lit("bad item line: "), F.coalesce(F.col("line"), F.lit("NULL"))))
-    strict = stream.select("line_id", "batch_start",
-                           F.when(F.col("good"), F.col("item")).otherwise(bad.cast("bigint")).alias("item"))
+    strict = stream.where(F.when(F.col("good"), F.lit(True)).otherwise(bad.cast("boolean"))) \
+        .select("line_id", "batch_start", "item")
     q = (strict.writeStream.foreachBatch(EpochLogSink(f"{out}/items"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
