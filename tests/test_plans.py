@@ -33,3 +33,17 @@ def test_range_filter_and_columns_reach_the_scan(spark, data_root):
 def test_triangle_scan_reads_three_columns(spark, data_root):
     text = plan_text(graph.count_triangles(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<graph_id:bigint,src:bigint,dst:bigint>" in text
+
+
+def test_triangle_kernel_builds_its_adjacency_once(spark, data_root):
+    from trisketch.operators import graph as g
+    from trisketch.operators import triangles as t
+    from trisketch.sources.tables import read_table
+
+    edges = g.canonical_edges(read_table(spark, f"{data_root}/sf0.001", "edge_list"))
+    df = t.count_triangles(edges, checkpoint=False)
+    df.collect()
+    text = plan_text(df).split("== Initial Plan ==")[0]
+    # Both sides of the self-join read one adjacency shuffle: one final aggregation is fed by a reused exchange.
+    assert "ReusedExchange" in text
+    assert text.count("ObjectHashAggregate") <= 3
