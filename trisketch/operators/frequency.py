@@ -312,13 +312,15 @@ def collapse(sketch: CountSketch) -> CountSketch:
 def save_sketch(sketch: CountSketch, path: str) -> CountSketch:
     """Write the cells to ``<path>/cells`` and the spec beside them in ``<path>/spec``.
 
-    Returns the sketch read back from the written cells.
+    Returns the sketch over the written cells, with the same spec.
     """
     spark = sketch.cells.sparkSession
     sketch.cells.write.mode("overwrite").parquet(f"{path}/cells")
-    spark.createDataFrame([(sketch.spec.to_json(), list(sketch.by))], "spec string, by array<string>").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{path}/spec")
-    return load_sketch(spark, path)
+    spark.range(1).select(
+        F.lit(sketch.spec.to_json()).alias("spec"),
+        F.array(*[F.lit(b) for b in sketch.by]).cast("array<string>").alias("by"),
+    ).write.mode("overwrite").parquet(f"{path}/spec")
+    return CountSketch(spark.read.parquet(f"{path}/cells"), sketch.spec, sketch.by)
 
 
 def load_sketch(spark: SparkSession, path: str) -> CountSketch:
