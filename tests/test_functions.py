@@ -77,3 +77,34 @@ def test_median_of_small_arrays(spark):
                                     .when(F.size("v") == 2, median_of(F.col("v"), 2))
                                     .otherwise(median_of(F.col("v"), 4))).collect()]
     assert got == [2, 0, 0, 5]
+
+
+def _python_integer(text):
+    """The integer a field denotes under the line rule, or None."""
+    if text is None:
+        return None
+    t = text.strip(" \t\r")
+    body = t[1:] if t[:1] in "+-" else t
+    if not body or any(c not in "0123456789" for c in body):
+        return None
+    value = int(t)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def test_integer_rule_matches_a_brute_force_parser(spark):
+    import random
+
+    rnd = random.Random(2024)
+    pieces = ["0", "7", "42", "+", "-", " ", "\t", "\r", ",", "x", ".", "e", "_", "٣", "１",
+              "9223372036854775807", "9223372036854775808", "00000000000000000000001"]
+    # Made-up lines mixing every accepted and rejected form.
+    lines = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 5))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["item"] for r in df.select("i", *parse_item_line("line")).collect()}
+    assert got == {i: _python_integer(s) for i, s in enumerate(lines)}
+    edges = {r["i"]: (r["src"], r["dst"]) for r in df.select("i", *parse_edge_line("line")).collect()}
+    for i, s in enumerate(lines):
+        fields = s.split(",", 2)
+        a = _python_integer(fields[0])
+        b = _python_integer(fields[1]) if len(fields) >= 2 else None
+        assert edges[i] == ((a, b) if a is not None and b is not None else (None, None)), s
