@@ -184,3 +184,27 @@ def test_chunked_out_neighbourhoods_count_the_same(spark, limit):
 def test_lazy_kernel_without_checkpoint(spark):
     canon = g.canonical_edges(graph_df(spark, complete(9)))
     assert t.count_triangles(canon, checkpoint=False).first()["triangles"] == 84
+
+
+def test_vertex_triangles_and_transitivity_match_brute_force(spark):
+    rnd = random.Random(33)
+    rows = [(rnd.randrange(30), rnd.randrange(30)) for _ in range(160)] + [(0, v) for v in range(1, 30)]
+    adj = {}
+    for a, b in rows:
+        if a != b:
+            adj.setdefault(a, set()).add(b)
+            adj.setdefault(b, set()).add(a)
+    per_vertex = {v: sum(1 for x in nb for y in nb if x < y and y in adj[x]) for v, nb in adj.items()}
+    canon = g.canonical_edges(graph_df(spark, rows))
+    got = {r["id"]: r for r in t.vertex_triangles(canon).collect()}
+    assert set(got) == set(adj)
+    for v, nb in adj.items():
+        d = len(nb)
+        assert got[v]["degree"] == d and got[v]["triangles"] == per_vertex[v]
+        want = 2 * per_vertex[v] / (d * (d - 1)) if d >= 2 else None
+        assert got[v]["clustering"] == (pytest.approx(want) if want is not None else None)
+    total = sum(per_vertex.values()) // 3
+    wedges = sum(len(nb) * (len(nb) - 1) // 2 for nb in adj.values())
+    row = t.transitivity(canon, canon.select("graph_id").distinct()).first()
+    assert (row["triangles"], row["wedges"]) == (total, wedges)
+    assert row["transitivity"] == pytest.approx(3 * total / wedges)
