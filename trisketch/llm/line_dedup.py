@@ -34,17 +34,16 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     ``first`` is the smallest id of a document with the line.  Null sites don't count.
     """
     spread = stored(
-        lines.where(F.col("site").isNotNull()).groupBy("line").agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
+        lines.groupBy("line").agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("doc_id").alias("first"))
         .where(F.col("sites") >= min_sites * (1 - SKETCH_ERROR)),
         "line_spread")
     certain = F.col("sites") > min_sites * (1 + SKETCH_ERROR)
     exact = (
-        lines.join(spread.where(~certain).select("line"), "line").groupBy("line")
+        lines.join(spread.where(~certain).select("line", "first"), "line").groupBy("line", "first")
         .agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
     )
-    found = spread.where(certain).select("line").union(exact.select("line"))
-    return lines.join(found, "line").groupBy("line").agg(F.min("doc_id").alias("first"))
+    return spread.where(certain).select("line", "first").union(exact.select("line", "first"))
 
 
 def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
@@ -63,7 +62,8 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site: s
         lines.join(widespread, "line").where(F.col("doc_id") != F.col("first"))
         .groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     )
-    removed = stored(removed, "removed_lines").alias("removed")
+    # The lists of removed lines grow with the documents, so both are always shuffled, at small sizes too.
+    removed = stored(removed, "removed_lines").hint("merge").alias("removed")
     kept = documents.alias("d").join(removed, F.col("d.doc_id") == F.col("removed.doc_id"), "left")
     text = F.col("d.text")
     line_kept = F.filter(
