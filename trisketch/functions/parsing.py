@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 TRIMMED_CHARS = " \t\r"
 """Characters trimmed from both ends of a field: space, tab, carriage return."""
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-"""An optional sign followed by ASCII digits."""
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+"""An optional sign followed by ASCII digits, and nothing else, not even a line feed."""
 
 
 def trim_field(field: Column) -> Column:
