@@ -9,9 +9,9 @@ limit are further split into hashed chunks.  For each oriented edge ``u -> w`` t
 triangles through it are the out-neighbours of ``u`` ranked above ``w`` that
 are also out-neighbours of ``w``: one ``array_intersect`` per edge.  Every
 triangle is found exactly once, at its lowest-ranked vertex and its middle
-vertex.  No pair of edges is ever materialised, and the plan is five
-equi-joins and aggregations that Spark shuffles on the graph keys and vertex
-ids, so hot vertices and hot graphs are spread over many tasks.
+vertex.  The pairs of a vertex's out-neighbours travel packed in arrays.  The
+joins on vertices read tables stored in the shared folder, so Spark can split
+the rows of a hub over several tasks.
 
 All functions take canonical edges ``(*keys, src, dst)`` (see
 :func:`trisketch.operators.graph.canonical_edges`) and count per key group.
@@ -34,7 +34,7 @@ from trisketch.operators.graph import (
     random_edge_buckets,
     vertex_degrees,
 )
-from trisketch.workspace import checkpoint_root
+from trisketch.workspace import stored
 
 
 CHECKPOINT_SETTING = "trisketch.triangles.checkpoint"
@@ -54,15 +54,17 @@ def _all_present(cols: Sequence[str]) -> F.Column:
     return cond
 
 
-def _oriented(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _oriented(edges: DataFrame, keys: Sequence[str], store: bool) -> DataFrame:
     """``(*keys, u, w, d_w)``: each edge directed from lower to higher ``(degree, id)``.
 
     Rows with a NULL key or end cannot join and are dropped up front, so the
     degree count and the joins read the same filtered edges and Spark builds
-    them once.
+    them once.  With ``store``, the degrees are read from files, which lets
+    Spark split the edges of a hub over several tasks in the joins.
     """
     edges = edges.where(_all_present([*keys, "src", "dst"]))
     deg = vertex_degrees(edges, keys)
+    deg = stored(deg, "vertex_degrees") if store else deg
     ds = deg.select(*keys, F.col("id").alias("src"), F.col("degree").alias("d_src"))
     dd = deg.select(*keys, F.col("id").alias("dst"), F.col("degree").alias("d_dst"))
     e = edges.join(ds, [*keys, "src"]).join(dd, [*keys, "dst"])
@@ -75,7 +77,7 @@ def _oriented(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-MAX_OUT_NEIGHBOURS = 50_000
+MAX_OUT_NEIGHBOURS = 4_000
 """Longest out-neighbourhood array gathered on one row; longer ones are split into hashed chunks."""
 
 
@@ -118,17 +120,16 @@ def triangle_probes(
     chunk, so every triangle is still found once, and no gathered array or
     aggregation group grows past about the limit however large the graph.
     """
-    spark = edges.sparkSession
-    oriented = _oriented(edges, keys).where(_all_present([*keys, "u"]))
+    store = use_checkpoint(edges.sparkSession, checkpoint)
+    oriented = _oriented(edges, keys, store).where(_all_present([*keys, "u"]))
     chunks = 1
-    if use_checkpoint(spark, checkpoint):
-        checkpoint_root(spark)
-        oriented = oriented.checkpoint(eager=True)
+    if store:
+        oriented = stored(oriented, "oriented_edges")
         chunks = _neighbour_chunks(oriented, keys, max_out_neighbours or MAX_OUT_NEIGHBOURS)
     elif max_out_neighbours is not None:
         chunks = _neighbour_chunks(oriented, keys, max_out_neighbours)
     if chunks > 1:
-        return _chunked_probes(oriented, keys, chunks)
+        return _chunked_probes(oriented, keys, chunks, store)
     # The adjacency feeds both sides of the self-join below.  Stating the
     # not-null filter that the join would otherwise infer for one side only
     # keeps both sides' plans identical, so Spark computes the adjacency once
@@ -136,6 +137,7 @@ def triangle_probes(
     adj = oriented.groupBy(*keys, "u").agg(
         F.array_sort(F.collect_list(F.struct("d_w", "w"))).alias("out")
     ).where(_all_present([*keys, "u"]))
+    adj = stored(adj, "out_neighbours") if store else adj
     remaining = F.size("out") - F.col("pos") - 1
     probes = (
         adj.select(*keys, "u", "out", F.posexplode("out").alias("pos", "x"))
@@ -151,7 +153,7 @@ def triangle_probes(
     return probes.join(out_ids, [*keys, "w"])
 
 
-def _chunked_probes(oriented: DataFrame, keys: Sequence[str], chunks: int) -> DataFrame:
+def _chunked_probes(oriented: DataFrame, keys: Sequence[str], chunks: int, store: bool) -> DataFrame:
     """Probes over out-neighbourhoods split into ``chunks`` hashed parts (see :func:`triangle_probes`)."""
     chunk = F.pmod(F.xxhash64(F.col("w")), F.lit(chunks)).cast("int")
     parts = (
@@ -160,6 +162,7 @@ def _chunked_probes(oriented: DataFrame, keys: Sequence[str], chunks: int) -> Da
         .agg(F.collect_list(F.struct("d_w", "w")).alias("part"))
         .where(_all_present([*keys, "u", "c"]))
     )
+    parts = stored(parts, "neighbour_chunks") if store else parts
 
     def above(s):
         return (s["d_w"] > F.col("d_w")) | ((s["d_w"] == F.col("d_w")) & (s["w"] > F.col("w")))
@@ -467,8 +470,9 @@ def transitivity(edges: DataFrame, groups: DataFrame, keys: Sequence[str] = GRAP
     global clustering coefficient, NULL for a graph without wedges.
     """
     deg = vertex_degrees(edges, keys)
-    wedges = deg.groupBy(*keys).agg(
-        F.sum(F.col("degree") * (F.col("degree") - 1) / 2).cast("bigint").alias("wedges"))
+    pairs = F.col("degree").cast("decimal(19,0)") * (F.col("degree") - 1)
+    halves = F.floor(pairs / 2).cast("decimal(37,0)")  # one factor is even
+    wedges = deg.groupBy(*keys).agg(F.sum(halves).cast("bigint").alias("wedges"))
     out = with_zeros(groups.select(*keys), triangle_sums(edges, keys), keys, ["triangles"])
     out = with_zeros(out, wedges, keys, ["wedges"])
     return out.select(*keys, "triangles", "wedges",

@@ -15,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name``."""
     return f"{checkpoint_root(spark)}/trisketch/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared one and read back.
+
+    Later steps read the files instead of computing the rows again, also after
+    the loss of an executor.  Unlike a checkpoint, the read has no known
+    partitioning, so a join on it shuffles both sides and Spark can split the
+    partitions of hot keys.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
