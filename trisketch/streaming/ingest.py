@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import SketchSpec
 from trisketch.operators import frequency as fq
 from trisketch.sources.items import batch_second
-from trisketch.streaming.sinks import run_until_done
+from trisketch.streaming.sinks import read_epoch_log, run_until_done
 
 PREFIX_BLOCK_SECONDS = 3600
 """Seconds per block of the two-level prefix sum over the ledger."""
@@ -74,8 +74,9 @@ class ThresholdIngest:
 
     Every row counts toward the stream length; ``item`` may be NULL for rows
     that are counted but carry no item (bad raw lines).  ``lateness`` is how
-    far a row's receive time may lag the newest one already seen; ``None``
-    reads the stream to its end before deciding.  ``max_epochs`` pauses the
+    far a row's receive time may lag the newest one already seen: a choice for
+    endless streams, whose later rows are lost.  ``None``, the default, reads
+    the stream to its end before deciding, so no row is too late.  ``max_epochs`` pauses the
     run after that many micro-batches, to be resumed from the checkpoint.
     """
 
@@ -84,7 +85,7 @@ class ThresholdIngest:
     left: int
     right: int
     spec: SketchSpec
-    lateness: dt.timedelta | None = dt.timedelta(minutes=10)
+    lateness: dt.timedelta | None = None
     max_epochs: int | None = None
     quarantine_bad: bool = False
     epochs: int = field(default=0, init=False)
@@ -131,10 +132,7 @@ class ThresholdIngest:
     def _resume_totals(self, spark: SparkSession) -> None:
         """Rows seen and newest receive time of the epochs already written, after a restart."""
         self.rows_seen, self.newest, self.crossing = 0, None, None
-        try:
-            done = spark.read.parquet(self.deltas)
-        except Exception:
-            return
+        done = read_epoch_log(spark, self.deltas, "batch_start timestamp, item bigint, freq bigint, newest timestamp")
         row = done.agg(F.sum("freq").alias("n"), F.max("newest").alias("t")).first()
         self._observe(row["n"] or 0, row["t"])
 

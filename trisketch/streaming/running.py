@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trisketch.functions.hashing import SketchSpec
 from trisketch.operators import frequency as fq
-from trisketch.streaming.sinks import EpochLogSink, SnapshotSink, latest_per_key, read_epoch_log
+from trisketch.streaming.sinks import EpochLogSink, SnapshotSink, latest_per_key, read_epoch_log, read_snapshot
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -39,7 +39,7 @@ def streaming_count_sketch(stream: DataFrame, spec: SketchSpec, left: int, right
 
 
 def read_sketch(spark: SparkSession, out: str, spec: SketchSpec) -> fq.CountSketch:
-    return fq.CountSketch(spark.read.parquet(f"{out}/sketch"), spec)
+    return fq.CountSketch(read_snapshot(spark, f"{out}/sketch"), spec)
 
 
 def streaming_exact_frequencies(stream: DataFrame, left: int, right: int, out: str,
@@ -66,7 +66,7 @@ def streaming_item_counts(stream: DataFrame, left: int, right: int, out: str,
 
 
 def read_item_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/counts")
+    return read_snapshot(spark, f"{out}/counts")
 
 
 def streaming_distinct_items(stream: DataFrame, left: int, right: int, out: str,
@@ -88,9 +88,9 @@ def read_top_k(spark: SparkSession, out: str, k: int) -> DataFrame:
 
 
 def read_f2(spark: SparkSession, out: str, spec: SketchSpec) -> DataFrame:
-    """Current exact and sketch-estimated second moments, from the running histogram and sketch."""
+    """Current exact and sketch-estimated second moments, both from the same running histogram."""
     freqs = read_frequencies(spark, out)
     counts = freqs.agg(F.coalesce(F.sum("freq"), F.lit(0)).cast("bigint").alias("n_in_range"))
     exact = fq.exact_f2(freqs)
-    est = fq.estimate_f2(read_sketch(spark, out, spec), counts)
+    est = fq.estimate_f2(fq.sketch_of_frequencies(freqs, spec), counts)
     return fq.side_by_side(exact, est).select("f2", "f2_norm", "f2_est", "f2_est_norm")

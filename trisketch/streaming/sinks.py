@@ -4,8 +4,9 @@ Structured Streaming replays an uncommitted micro-batch with the same epoch id
 after a restart, so a sink that overwrites exactly what that epoch owns makes
 the output exactly-once.
 
-* :class:`SnapshotSink` overwrites one table with the full result of each
-  epoch, for ``complete`` mode aggregations of bounded size.
+* :class:`SnapshotSink` writes the full result of each epoch to a folder of its
+  own, for ``complete`` mode aggregations of bounded size; :func:`read_snapshot`
+  takes the newest finished one, so a result is readable at any time.
 * :class:`EpochLogSink` writes each epoch's rows to their own folder
   ``<path>/epoch=<id>``, for ``update`` and ``append`` mode output; readers
   take the newest row per key (:func:`latest_per_key`) or all rows.
@@ -15,37 +16,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-class SnapshotSink:
-    """Overwrite ``path`` with each epoch's full output."""
+class EpochLogSink:
+    """Write each epoch's rows to ``<path>/epoch=<epoch_id>``, replacing a partial earlier attempt."""
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
+        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
 
 
-class EpochLogSink:
-    """Write each epoch's rows to ``<path>/epoch=<epoch_id>``, replacing a partial earlier attempt."""
+class SnapshotSink(EpochLogSink):
+    """An epoch log whose every epoch holds the full result."""
 
-    def __init__(self, path: str):
-        self.path = path
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest result that a :class:`SnapshotSink` has written."""
+    log = spark.read.parquet(path)
+    newest = log.agg(F.max("epoch")).first()[0]
+    return log.where(F.col("epoch") == F.lit(newest)).drop("epoch")
 
 
 def read_epoch_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows of an epoch log, with their ``epoch`` column; empty when nothing was written."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], f"{schema}, epoch int")
 
