@@ -9,11 +9,11 @@ three-row sketch of width 1024.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import SketchSpec
-from trisketch.functions.stats import ratio
+from trisketch.functions.stats import median_of, ratio
 from trisketch.operators import frequency as fq
 from trisketch.sources import items as item_sources
 from trisketch.sources.tables import read_table
@@ -79,10 +79,15 @@ def count_sketch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_sketches(spark: SparkSession, folder: str) -> DataFrame:
-    """One sketch per feed, merged cell by cell into the sketch of the whole stream."""
+    """The saved sketches of all feeds, merged cell by cell into the sketch of the whole stream.
+
+    The merge takes the spec that was saved with the sketches and refuses it if it isn't the standard one.
+    """
     items = decoded_items(spark, folder)
-    per_feed = fq.count_sketch(items, standard_spec(), LEFT, RIGHT, by=("feed",))
-    return fq.collapse(per_feed).cells
+    path = run_dir(spark, "merge_sketches")
+    fq.save_sketch(fq.count_sketch(items, standard_spec(), LEFT, RIGHT, by=("feed",)), path)
+    empty = fq.CountSketch(spark.createDataFrame([], "j int, bucket int, counter bigint"), standard_spec())
+    return fq.merge_sketches(empty, fq.load_sketch(spark, path)).cells
 
 
 def feed_sketches(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,3 +218,28 @@ def raw_line_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
     q = _quarantined_lines(spark, folder, "raw_line_frequency_report")
     items = q.select(F.when(F.col("good"), F.col("item")).alias("item"))
     return fq.frequency_report(fq.item_histogram(items, LEFT, RIGHT), standard_spec(), LEFT, RIGHT, TOP_K)
+
+
+def hourly_change_items(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """Per hour, the ``k`` items whose frequency changed most since the hour before, by the sketches' difference."""
+    hour, spec = F.date_trunc("hour", F.col("received_at")), standard_spec()
+    items = decoded_items(spark, folder).where(F.col("item").between(LEFT, RIGHT))
+    freqs = items.groupBy(hour.alias("hour_start"), "item").agg(F.count("*").alias("freq"))
+    # Each hour counts for itself and, with the opposite sign, for the hour after it.
+    later = F.col("hour_start") + F.expr("interval 1 hour")
+    signed = freqs.union(freqs.select(later, "item", -F.col("freq")))
+    hours = freqs.select("hour_start").distinct()
+    compared = hours.join(hours.select(later.alias("hour_start")), "hour_start", "left_semi")
+    cells = fq.sketch_of_frequencies(signed, spec, ("hour_start",)).cells
+    every = F.sequence(F.lit(LEFT).cast("bigint"), F.lit(RIGHT).cast("bigint"))
+    probes = compared.select("hour_start", F.explode(every).alias("item"))
+    looked_up = probes.select("hour_start", "item", fq.row_cells(spec, F.col("item")).alias("c")).select(
+        "hour_start", "item", F.col("c.j").alias("j"), F.col("c.bucket").alias("bucket"), F.col("c.sign").alias("sign"))
+    change = (F.col("sign") * F.coalesce("counter", F.lit(0))).cast("bigint")
+    estimates = looked_up.join(cells, ["hour_start", "j", "bucket"], "left").groupBy("hour_start", "item").agg(
+        median_of(F.collect_list(change), spec.depth).alias("est_change"))
+    order = Window.partitionBy("hour_start").orderBy(F.abs("est_change").desc(), "item")
+    top = estimates.select("hour_start", F.row_number().over(order).alias("rank"), "item", "est_change").where(F.col("rank") <= k)
+    true = signed.groupBy("hour_start", "item").agg(F.sum("freq").alias("true_change"))
+    return top.join(true, ["hour_start", "item"], "left").select(
+        "hour_start", "rank", "item", "est_change", F.coalesce("true_change", F.lit(0)).alias("true_change"))

@@ -28,8 +28,13 @@ KEYS = ("graph_id",)
 COLORS = 4
 """Colours of the node-colouring estimator and edge buckets of the partition estimator."""
 
-# Affine colouring coefficients (a, b) of the five standard runs, modulus 8191.
-RUN_COEFFICIENTS = ((1237, 4321), (2749, 17), (4099, 6007), (5381, 911), (7001, 3333))
+RUNS = 5
+"""Repetitions of the colouring estimator unless others are asked for."""
+
+# Affine colouring coefficients (a, b) of the first runs, modulus 8191; further runs use seeded colourings.
+RUN_COEFFICIENTS = (
+    (1237, 4321), (2749, 17), (4099, 6007), (5381, 911), (7001, 3333), (3571, 2222), (6151, 5077), (463, 7129),
+)
 
 BUCKET_SEED = 7
 """Seed of the random edge buckets."""
@@ -43,12 +48,11 @@ def base_coloring(colors: int = COLORS) -> Coloring:
     return Coloring.affine(colors, a, b)
 
 
-def run_colorings(colors: int = COLORS, runs: int | None = None) -> list[Coloring]:
-    runs = len(RUN_COEFFICIENTS) if runs is None else runs
+def run_colorings(colors: int = COLORS, runs: int = RUNS) -> list[Coloring]:
+    """Colourings of any number of runs; the same number always gives the same ones."""
     check_runs(runs)
-    if runs > len(RUN_COEFFICIENTS):
-        raise ValueError(f"at most {len(RUN_COEFFICIENTS)} standard runs are defined")
-    return [Coloring.affine(colors, a, b) for a, b in RUN_COEFFICIENTS[:runs]]
+    fixed = [Coloring.affine(colors, a, b) for a, b in RUN_COEFFICIENTS[:runs]]
+    return fixed + [Coloring.seeded(colors, BUCKET_SEED, run) for run in range(len(fixed), runs)]
 
 
 def check_runs(runs: int) -> None:
@@ -246,7 +250,7 @@ def triangle_report(spark: SparkSession, folder: str, colors: int = COLORS, runs
 def triangle_estimate_error(spark: SparkSession, folder: str) -> DataFrame:
     """Per graph, each estimator beside the exact count with its relative error."""
     canon, ids = _canonical(spark, folder)
-    methods = _three_methods(canon, ids, COLORS, len(RUN_COEFFICIENTS), BUCKET_SEED)
+    methods = _three_methods(canon, ids, COLORS, RUNS, BUCKET_SEED)
     est = methods.where(F.col("method") != "exact").select(*KEYS, "method", F.col("triangles").alias("estimate"))
     exact = methods.where(F.col("method") == "exact").select(*KEYS, F.col("triangles").alias("exact"))
     return est.join(exact, list(KEYS)).select(
@@ -345,6 +349,27 @@ def triangle_cluster_job(
     )
 
 
+def edge_file_triangles(spark: SparkSession, files: str, colors: int = 3, runs: int = 8) -> DataFrame:
+    """Triangles of graphs kept as text files of ``u,v`` lines in folders ``<files>/graph_id=<id>``.
+
+    Bad lines are quarantined with the file they came from.  Returns per graph
+    the good lines, the median colouring estimate and the exact count.
+    """
+    colorings = run_colorings(colors, runs)
+    lines = spark.read.text(files).select(
+        F.col("graph_id").cast("bigint"), F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    q = edge_sources.quarantine_edge_lines(lines, run_dir(spark, "edge_file_triangles"), ("graph_id", "path"))
+    n_edges = q.groupBy(*KEYS).agg(F.count_if("good").alias("n_edges"))
+    canon = g.canonical_edges(edge_sources.typed_edges(q), KEYS)
+    methods = t.triangle_methods(canon, n_edges.select(*KEYS), KEYS, exact=True, colorings=colorings)
+    found = methods.groupBy(*KEYS).agg(*[
+        F.max(F.when(F.col("method") == m, F.col("triangles"))).cast("bigint").alias(name)
+        for m, name in (("node_coloring", "coloring_estimate"), ("exact", "exact_triangles"))
+    ])
+    return n_edges.join(found, list(KEYS)).select(
+        *KEYS, "n_edges", F.lit(colors).alias("colors"), F.lit(runs).alias("repetitions"), "coloring_estimate", "exact_triangles")
+
+
 def catalog_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact triangles of every catalogued graph, from typed rows or text lines as its form says."""
     sets = read_table(spark, folder, "graph_sets").select("graph_id", "name", "kind", "form")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import SketchSpec
@@ -20,7 +20,7 @@ from trisketch.sources.items import parse_item_lines
 from trisketch.sources.tables import ITEM_EVENTS_SCHEMA, ITEM_LINES_SCHEMA, read_table, table_path
 from trisketch.streaming import running
 from trisketch.streaming.ingest import ThresholdIngest
-from trisketch.streaming.sinks import EpochLogSink, run_until_done
+from trisketch.streaming.sinks import EpochLogSink, read_epoch_log, run_until_done
 from trisketch.streaming.source import table_stream
 from trisketch.workspace import run_dir
 
@@ -92,13 +92,35 @@ def streaming_top_k_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_f2(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact and sketch-estimated second moments, from the running histogram and sketch."""
+    """Exact and sketch-estimated second moments, both from the running histogram."""
     out = run_dir(spark, "streaming_f2")
-    spec = SketchSpec.standard(SKETCH_WIDTH)
-    stream = item_event_stream(spark, folder)
-    _run(running.streaming_exact_frequencies(stream, LEFT, RIGHT, out),
-         running.streaming_count_sketch(stream, spec, LEFT, RIGHT, out))
-    return running.read_f2(spark, out, spec)
+    _run(running.streaming_exact_frequencies(item_event_stream(spark, folder), LEFT, RIGHT, out))
+    return running.read_f2(spark, out, SketchSpec.standard(SKETCH_WIDTH))
+
+
+def heavy_hitter_episodes(spark: SparkSession, folder: str, share: int = 1, minutes: int = 5) -> DataFrame:
+    """Spells of successive windows in which an item makes up ``share`` percent or more of the in-range rows.
+
+    The stream logs each event id once, whenever it arrives, so redeliveries
+    and late rows need no limit.  The windows are summed from that log.
+    """
+    out = run_dir(spark, "heavy_hitter_episodes")
+    length = F.expr(f"interval {minutes} minutes")
+    events = item_event_stream(spark, folder).where(F.col("item").between(LEFT, RIGHT)).dropDuplicates(["event_id"])
+    rows = events.select("item", F.window("received_at", f"{minutes} minutes")["start"].alias("start_at"))
+    _run(rows.writeStream.outputMode("append").foreachBatch(EpochLogSink(f"{out}/events"))
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    log = read_epoch_log(spark, f"{out}/events", "item bigint, start_at timestamp")
+    per_item = log.groupBy("start_at", "item").agg(F.count("*").alias("freq"))
+    totals = per_item.groupBy("start_at").agg(F.sum("freq").alias("total"))
+    heavy = per_item.join(totals, "start_at").where(F.col("freq") * 100 >= F.col("total") * share)
+    # In a run of successive windows, the window's number less its place in the item's order stays the same.
+    place = F.row_number().over(Window.partitionBy("item").orderBy("start_at"))
+    number = F.floor(F.unix_seconds("start_at") / (60 * minutes))
+    return heavy.select("*", (number - place).alias("run")).groupBy("item", "run").agg(
+        F.min("start_at").alias("start_at"), (F.max("start_at") + length).alias("end_at"),
+        F.count("*").alias("n_windows"), F.sum("freq").alias("freq"), F.max("freq").alias("peak_freq"),
+    ).drop("run")
 
 
 def streaming_item_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
