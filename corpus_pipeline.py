@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.batches import bound_batches, stored
+from trisketch.llm.batches import bound_batches
 from trisketch.llm.language import UNDETERMINED, fit_languages
 from trisketch.llm.line_dedup import remove_boilerplate
 from trisketch.llm.mixing import mix_sources, tempered_weights
 from trisketch.llm.queries import word_encoder
 from trisketch.llm.simhash import near_duplicates
 from trisketch.sources.tables import read_table
+from trisketch.workspace import stored
 
 LEAST_KNOWN = 0.3
 """Share of a text's trigrams that its language must know."""

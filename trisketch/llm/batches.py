@@ -1,16 +1,13 @@
-"""What the operators share: Arrow batches of bounded size, id-based splits, scratch tables."""
+"""What the operators share: Arrow batches of bounded size and id-based splits."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.workspace import run_dir
-
 BATCH_BYTES = 32 << 20
 """Most bytes that Spark packs into one Arrow batch for a Python worker."""
 
@@ -38,16 +35,3 @@ def crc_remainder(key: Column, divisor: int) -> Column:
     A null key counts as the empty text.
     """
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % divisor
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to a fresh folder under ``spark.checkpoint.dir`` and read back.
-
-    Later steps read the files instead of computing the rows again, also after
-    the loss of an executor.  Unlike a checkpoint, the read has no known
-    partitioning, so a join on it shuffles both sides and Spark can split the
-    partitions of hot keys.
-    """
-    path = f"{run_dir(df.sparkSession, name)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
