@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 4 << 20
 """Most bytes that Spark packs into one Arrow batch for a Python worker."""
 
 

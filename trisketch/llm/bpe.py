@@ -28,7 +28,7 @@ ID_MASK = (1 << ID_BITS) - 1
 PLACE_BITS = 32
 PLACE_MASK = (1 << PLACE_BITS) - 1
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 """Most encoded words that a Python worker keeps per vocabulary."""
 
 
@@ -82,7 +82,8 @@ class WordEncoder:
     """A lower-casing BPE vocabulary with word ends, read from a ``tokenizers`` JSON file.
 
     The file must normalise with NFC and lower case, split by one pattern and
-    map bytes to letters; other kinds of tokenizer are refused.
+    map bytes to letters; other kinds of tokenizer are refused.  Characters that
+    are newer than Python's Unicode tables may be split differently.
     """
 
     def __init__(self, path: str):

@@ -89,7 +89,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
         .collect()
     )
     rows.sort(key=lambda r: (r["doc_id"], r["label"], r["x"]))
-    return fit(np.array([r["x"] for r in rows]).reshape(len(rows), -1), np.array([r["label"] for r in rows]))
+    return fit(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows]))
 
 
 def quality_score(model: BoostedTrees, text: Column) -> Column:

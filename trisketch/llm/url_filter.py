@@ -81,7 +81,9 @@ class UrlFilter:
 
         @F.arrow_udf("double")
         def score(column: pa.Array, slot: pa.Array) -> pa.Array:
-            rows = np.array([wording(t) for t in texts(column)]).reshape(len(column), -1)
+            if not len(column):
+                return pa.array([], pa.float64())
+            rows = np.array([wording(t) for t in texts(column)])
             return pa.array(self.trees.predict(np.hstack([rows, self.suffixes[slot.to_numpy()]])), pa.float64())
 
         return score(url, suffix_slot(host(url)))
@@ -102,5 +104,5 @@ def fit_url_filter(urls: DataFrame, max_labelled: int = MAX_LABELLED) -> UrlFilt
     overall = (blocked.sum() + 1) / (labelled.sum() + 2)
     suffixes = np.stack([np.log1p(n), (blocked + PRIOR * overall) / (labelled + PRIOR)], axis=1)
     sample = urls.where(F.col("url").isNotNull() & F.col("blocked").isNotNull()).orderBy(F.xxhash64("url"), "url", "blocked").limit(max_labelled).collect()
-    rows = np.array([[*wording(r["url"]), *suffixes[r["slot"]]] for r in sample]).reshape(len(sample), -1)
+    rows = np.array([[*wording(r["url"]), *suffixes[r["slot"]]] for r in sample])
     return UrlFilter(fit(rows, np.array([r["blocked"] for r in sample])), suffixes)
