@@ -83,7 +83,8 @@ class WordEncoder:
 
     The file must normalise with NFC and lower case, split by one pattern and
     map bytes to letters; other kinds of tokenizer are refused.  Characters that
-    are newer than Python's Unicode tables may be split differently.
+    are newer than Python's Unicode tables may be split differently, and marks
+    that are newer than the library's own tables may combine in another order.
     """
 
     def __init__(self, path: str):
