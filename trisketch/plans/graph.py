@@ -21,7 +21,7 @@ from trisketch.operators import graph as g
 from trisketch.operators import triangles as t
 from trisketch.sources import edges as edge_sources
 from trisketch.sources.tables import read_table
-from trisketch.workspace import run_dir
+from trisketch.workspace import run_dir, stored
 
 KEYS = ("graph_id",)
 
@@ -387,18 +387,22 @@ def catalog_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- co-purchase graph
 
 
-def copurchase_edges(lineitem: DataFrame) -> DataFrame:
+def copurchase_edges(lineitem: DataFrame, coloring: Coloring | None = None) -> DataFrame:
     """Simple graph of parts joined when one order holds both: ``(src, dst)``, ``src < dst``.
 
     Order lines are deduplicated to ``(order, part)`` before the self-join, so
     repeated lines add no pairs; the join emits each pair of different parts
     of an order once and the final ``distinct`` merges pairs shared by orders.
+    With a ``coloring`` only parts of the same colour are joined.
     """
     op = lineitem.where(F.col("l_partkey").isNotNull()).select(
         F.col("l_orderkey").alias("o"), F.col("l_partkey").alias("p")
     ).distinct()
     a, b = op.alias("a"), op.alias("b")
-    pairs = a.join(b, (F.col("a.o") == F.col("b.o")) & (F.col("a.p") < F.col("b.p")))
+    together = F.col("a.o") == F.col("b.o")
+    if coloring is not None:
+        together &= coloring(F.col("a.p")) == coloring(F.col("b.p"))
+    pairs = a.join(b, together & (F.col("a.p") < F.col("b.p")))
     return pairs.select(F.col("a.p").alias("src"), F.col("b.p").alias("dst")).distinct()
 
 
@@ -408,7 +412,7 @@ def _single_graph(edges: DataFrame) -> DataFrame:
 
 def copurchase_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs, parts and exact triangles of the co-purchase graph of ``lineitem``."""
-    edges = copurchase_edges(read_table(spark, folder, "lineitem"))
+    edges = stored(copurchase_edges(read_table(spark, folder, "lineitem")), "copurchase_edges")
     tri = t.count_triangles(edges, ())
     stats = edges.agg(F.count("*").alias("n_edges"))
     n_vertices = g.vertices(_single_graph(edges), KEYS).agg(F.count("*").alias("n_vertices"))
@@ -417,7 +421,8 @@ def copurchase_triangles(spark: SparkSession, folder: str) -> DataFrame:
 
 def copurchase_coloring_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Node-colouring estimate of the co-purchase graph with the standard colouring."""
-    edges = _single_graph(copurchase_edges(read_table(spark, folder, "lineitem")))
+    same_color = copurchase_edges(read_table(spark, folder, "lineitem"), base_coloring())
+    edges = _single_graph(stored(same_color, "copurchase_edges"))
     ids = spark.range(1).select(F.lit(0).cast("bigint").alias("graph_id"))
     est = t.approx_triangles_node_coloring(edges, base_coloring(), ids, KEYS)
     return est.select("mono_edges", "estimate")
