@@ -10,10 +10,12 @@ encoded once and kept in a cache of bounded size.
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from array import array
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ ID_MASK = (1 << ID_BITS) - 1
 PLACE_BITS = 32
 PLACE_MASK = (1 << PLACE_BITS) - 1
 
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+"""All white space of Unicode, as ranges of a pattern."""
+
 CACHED_WORDS = 400_000
 """Most encoded words that a Python worker keeps per vocabulary."""
 
@@ -108,7 +113,10 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
         pattern = splits[0]["pattern"]["Regex"]
-        self.pattern = regex.compile(pattern.replace(r"\p{L}", _characters("L")).replace(r"\p{N}", _characters("N")))
+        self.letters_are_words = r"|[\p{L}]+|" in pattern
+        for name, characters in ((r"\p{L}", _characters("L")), (r"\p{N}", _characters("N")), (r"\s", WHITE_SPACE)):
+            pattern = pattern.replace(name, characters)
+        self.pattern = re.compile(pattern)  # unlike regex, re looks characters up in a bitmap
         self.letters = _byte_letters()
 
     def merge(self, word: str) -> list[int]:
@@ -117,30 +125,39 @@ class WordEncoder:
         symbols = [*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.suffix], -1]
         n, merge_of = len(word), self.merges.get
         before, after = list(range(-1, n)), list(range(1, n + 1))
+        # The merge of each symbol with its right neighbour, if there is one.
+        possible = [merge_of(a << ID_BITS | b) for a, b in pairwise(symbols)]
         # An entry is a merge and the place of its left symbol, so the lowest rank comes first, then the leftmost.
-        queue = [m << PLACE_BITS | i for i in range(n - 1) if (m := merge_of(symbols[i] << ID_BITS | symbols[i + 1]))]
+        queue = [m << PLACE_BITS | i for i, m in enumerate(possible) if m]
         heapify(queue)
         while queue:
             entry = heappop(queue)
             i, merge = entry & PLACE_MASK, entry >> PLACE_BITS
-            j = after[i]
-            if merge_of(symbols[i] << ID_BITS | symbols[j]) != merge:
+            if possible[i] != merge:
                 continue  # an earlier merge took one of the two
+            j = after[i]
             made = symbols[i] = merge & ID_MASK
             symbols[j] = -1
+            possible[j] = None
             k = after[i] = after[j]
             before[k], h = i, before[i]
-            if m := merge_of(made << ID_BITS | symbols[k]):
+            m = possible[i] = merge_of(made << ID_BITS | symbols[k])
+            if m:
                 heappush(queue, m << PLACE_BITS | i)
-            if m := merge_of(symbols[h] << ID_BITS | made):
+            m = possible[h] = merge_of(symbols[h] << ID_BITS | made)
+            if m:
                 heappush(queue, m << PLACE_BITS | h)
         return [s for s in symbols if s >= 0]
 
     def _chunk(self, chunk: str, cache: WordCache) -> bytes:
         """Ids of a run of other characters than white space, which may hold several words."""
+        if self.letters_are_words and chunk.isalpha():
+            words = [chunk]
+        else:
+            words = self.pattern.findall(chunk)
         found = []
-        for word in self.pattern.findall(chunk):
-            ids = cache.get(word)
+        for word in words:
+            ids = cache.new.get(word) or cache.get(word)
             if ids is None:
                 plain = word.isascii() and word.isprintable()
                 ids = array("I", self.merge(word if plain else "".join([self.letters[b] for b in word.encode("utf-8")])))
@@ -169,10 +186,7 @@ class WordEncoder:
             chunks = regex.split(r"\p{White_Space}+", part) if regex.search("[\x1c-\x1f]", part) else part.split()
             for chunk in chunks:
                 ids = cache.new.get(chunk) or cache.get(chunk)
-                if ids is None:
-                    ids = self._chunk(chunk, cache)
-                    cache.put(chunk, ids)
-                found.append(ids)
+                found.append(self._chunk(chunk, cache) if ids is None else ids)
         return b"".join(found)
 
     def decode(self, ids: bytes) -> str:
