@@ -32,7 +32,8 @@ PROFILE = 3_000
 
 POSITION_BITS = 16
 _HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
-_PIECE = 1 << 20
+_PIECE = 1 << 16
+"""Characters looked at together, which bounds the arrays that a text of any length needs."""
 
 
 @cache
@@ -113,17 +114,27 @@ class LanguageFilters:
         return identify(text)
 
 
+def _merged(grams: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for lang, found in grams.items():
+        all_grams, counts = np.concatenate(found, axis=1)
+        gram, at = np.unique(all_grams, return_inverse=True)
+        n = np.bincount(at, counts).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(gram), pa.string()), "gram": gram, "n": n})
+
+
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts ``(lang, gram, n)`` to be summed; they are passed on before they take much memory."""
+    grams: dict[str, list[np.ndarray]] = {}
+    held = 0
     for batch in batches:
-        grams: dict[str, list[np.ndarray]] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), texts(batch.column("text"))):
-            grams.setdefault(lang, []).extend(np.stack(np.unique(g, return_counts=True)) for g in trigrams(text))
-        for lang, found in grams.items():
-            if found:
-                all_grams, counts = np.concatenate(found, axis=1)
-                gram, at = np.unique(all_grams, return_inverse=True)
-                n = np.bincount(at, counts).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(gram), pa.string()), "gram": gram, "n": n})
+            for piece in trigrams(text):
+                grams.setdefault(lang, []).append(np.stack(np.unique(piece, return_counts=True)))
+                held += grams[lang][-1].shape[1]
+                if held > 4 * _PIECE:
+                    yield from _merged(grams)
+                    grams, held = {}, 0
+    yield from _merged(grams)
 
 
 def fit_languages(documents: DataFrame, max_per_language: int = MAX_PER_LANGUAGE, profile: int = PROFILE) -> LanguageFilters:
