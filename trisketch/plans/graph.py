@@ -18,6 +18,7 @@ from trisketch.functions.hashing import Coloring
 from trisketch.functions.stats import ratio
 from trisketch.operators.frequency import side_by_side
 from trisketch.operators import graph as g
+from trisketch.operators import communities, ledger
 from trisketch.operators import triangles as t
 from trisketch.sources import edges as edge_sources
 from trisketch.sources.tables import read_table
@@ -370,6 +371,21 @@ def edge_file_triangles(spark: SparkSession, files: str, colors: int = 3, runs:
         *KEYS, "n_edges", F.lit(colors).alias("colors"), F.lit(runs).alias("repetitions"), "coloring_estimate", "exact_triangles")
 
 
+def daily_triangle_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """New edges and the triangles that they close, per graph and load date, with running totals.
+
+    The state is stored, so that :func:`trisketch.operators.ledger.add_load` can add later loads to it.
+    """
+    state = run_dir(spark, "daily_triangle_ledger")
+    ledger.add_load(_edges(spark, folder), state)
+    return ledger.read_ledger(spark, state)
+
+
+def dense_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of each graph in which every edge lies in six triangles or more."""
+    return communities.dense_communities(canonical_edges(spark, folder))
+
+
 def catalog_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact triangles of every catalogued graph, from typed rows or text lines as its form says."""
     sets = read_table(spark, folder, "graph_sets").select("graph_id", "name", "kind", "form")

@@ -267,7 +267,21 @@ SELECT graphs.graph_id, CAST(coalesce(t.n, 0) AS BIGINT) AS triangles, CAST(coal
        3.0 * coalesce(t.n, 0) / nullif(coalesce(w.wedges, 0), 0) AS transitivity
 FROM graphs LEFT JOIN t USING (graph_id) LEFT JOIN w USING (graph_id)"""
 
+DAILY_TRIANGLE_LEDGER = f"""
+{WITH_TRIANGLES},
+first AS (SELECT graph_id, least(src, dst) AS src, greatest(src, dst) AS dst,
+                 CAST(timezone('UTC', min(loaded_at)) AS DATE) AS day
+          FROM edge_list WHERE src <> dst GROUP BY ALL),
+closed AS (SELECT graph_id, greatest(a.day, b.day, c.day) AS day, count(*) AS n
+           FROM tri JOIN first a USING (graph_id) JOIN first b USING (graph_id) JOIN first c USING (graph_id)
+           WHERE (a.src, a.dst) = (x, y) AND (b.src, b.dst) = (x, z) AND (c.src, c.dst) = (y, z) GROUP BY ALL),
+days AS (SELECT graph_id, day, count(*) AS new_edges FROM first GROUP BY ALL)
+SELECT graph_id, day AS load_date, new_edges, coalesce(n, 0) AS new_triangles,
+       CAST(sum(new_edges) OVER w AS BIGINT) AS n_edges, CAST(sum(coalesce(n, 0)) OVER w AS BIGINT) AS triangles
+FROM days LEFT JOIN closed USING (graph_id, day) WINDOW w AS (PARTITION BY graph_id ORDER BY day)"""
+
 GRAPH_SQL = {
+    "daily_triangle_ledger": DAILY_TRIANGLE_LEDGER,
     "canonical_edges": CANONICAL_EDGES,
     "edge_count": EDGE_COUNT,
     "vertex_degrees": VERTEX_DEGREES,
