@@ -1,18 +1,8 @@
-"""Connected components of a link table, found by alternating star contraction.
-
-Every round moves each node's links to the smallest node it is linked with,
-first for its larger neighbours, then for its smaller ones, until each
-component is one star around its smallest id.  This takes a number of rounds
-that grows with the logarithm of the component sizes, not with their diameter.
-"""
+"""Spanning stars of links, by which a task sends on its components instead of all its links."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from trisketch.workspace import stored
-
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,39 +25,3 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new
     other = root != np.arange(len(ids))
     return ids[other], ids[root[other]]
-
-
-def _to_smallest(links: DataFrame, on: str) -> DataFrame:
-    """``links (a, b)`` with the smallest ``b`` of each ``a`` as ``low``.
-
-    Both sides of the join are read from files, so Spark can split the rows of
-    a node with very many links over several tasks.
-    """
-    low = stored(links.groupBy("a").agg(F.min("b").alias("low")), on)
-    return links.join(low, "a")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``(id, component)`` for every id in the links ``(a, b)``: the smallest id it can reach.
-
-    Links with a null end are skipped; an empty table gives an empty result.
-    """
-    ends = F.array_sort(F.array("a", "b"))
-    links = stored(
-        links.where(F.col("a") != F.col("b")).select(ends[1].alias("a"), ends[0].alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        both = stored(links.union(links.select("b", "a")), "links")
-        large = _to_smallest(both, "lows").where(F.col("b") > F.col("a")).select(
-            F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        large = stored(large.distinct(), "links")
-        small = _to_smallest(large, "lows")
-        links = stored(
-            small.where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .union(small.select("a", F.col("low").alias("b"))).distinct(), "links")
-    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        links.select("b", "b").distinct())

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.batches import texts
-from trisketch.llm.components import components, forest
+from trisketch.llm.components import forest
+from trisketch.operators.components import components
 from trisketch.workspace import stored
 
 SHINGLE_WORDS = 3

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.components import components, forest
+from trisketch.llm.components import forest
 from trisketch.llm.vectors import check_lengths, matrix, usable
+from trisketch.operators.components import components
 from trisketch.workspace import stored
 
 SIMILARITY = 0.95
