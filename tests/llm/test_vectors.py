@@ -52,3 +52,15 @@ def test_duplicate_groups_match_brute_force(spark, tile):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i in range(9000, 9004))
     assert near_duplicate_vectors(table(spark, vectors).limit(0)).count() == 0
+
+
+def test_duplicates_among_vectors_with_uneven_directions(spark):
+    rng = np.random.default_rng(7)
+    spread = 0.94 ** np.arange(256)
+    vectors = rng.normal(size=(4000, 256)) * spread
+    vectors = np.concatenate([vectors, vectors[:2000] + 0.31 * rng.normal(size=(2000, 256)) * spread])
+    vectors = (vectors @ np.linalg.qr(rng.normal(size=(256, 256)))[0]).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum() - len(unit)
+    found = near_duplicate_vectors(table(spark, vectors, odd=False)).agg({"n_links": "sum"}).first()[0]
+    assert linked > 1000 and 0.98 * linked <= found <= linked

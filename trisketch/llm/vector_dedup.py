@@ -10,9 +10,8 @@ threshold can lie.  Vectors that meet in a cell are compared exactly, in tiles.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from heapq import heappop, heappush
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,9 @@ SAMPLE = 10_000
 MAX_CODES = 1_024
 """Most codes of a half; the grid has the square of it."""
 
+FEW_CODES = 3
+"""Codes of a half up to which every vector visits all cells."""
+
 PER_CELL = 64
 """Mean number of vectors in a cell that the number of codes aims at."""
 
@@ -43,23 +45,33 @@ TILE = 1_024
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Codebooks of both halves, and the distance over a cell border up to which neighbours are looked for."""
+    """Codebooks of both halves, and how far over cell borders neighbours are looked for.
+
+    ``spreads`` holds for each half and pair of codes twice their distance times
+    the spread of vectors along the line between them, the unit of ``reach``.
+    """
 
-    first: np.ndarray
-    second: np.ndarray
+    books: tuple[np.ndarray, np.ndarray]
+    spreads: tuple[np.ndarray, np.ndarray]
     reach: float
 
     @staticmethod
     def fit(sample: np.ndarray, codes: int, similarity: float, recall: float, rounds: int = 8) -> MultiIndex:
-        """k-means on unit vectors.
-
-        A neighbour at the threshold lies ``sqrt(2 - 2 similarity)`` away in
-        some direction.  Its share of that distance across one cell border is
-        close to normal, which turns the wanted recall into a reach.
+        """k-means on unit vectors, then the reach that finds the wanted share of neighbours at the threshold.
+
+        Vectors often vary mostly along a few directions, and near copies differ
+        along the same ones.  So the reach is measured: each vector of the
+        sample gets a neighbour in the direction in which two others differ.
+        The vectors measured with are kept out of the codebooks if there are
+        enough of them, as codes lie nearer to the vectors they were fitted on.
+        With up to ``FEW_CODES`` codes there is little to measure with, and all
+        cells are visited.
         """
         half = sample.shape[1] // 2
-        books = []
-        for part in (sample[:, :half], sample[:, half:]):
+        held_out = len(sample) // 5 if len(sample) >= 5 * codes else 0
+        fitted, tried = sample[held_out:], sample[:held_out] if held_out else sample
+        books, spreads = [], []
+        for part in (fitted[:, :half], fitted[:, half:]):
             centres = part[: min(codes, len(part))].copy()
             for _ in range(rounds):
                 near = np.argmin((centres**2).sum(axis=1) - 2 * part @ centres.T, axis=1)
@@ -67,16 +79,37 @@ class MultiIndex:
                 sums = np.stack([np.bincount(near, column, len(centres)) for column in part.T], axis=1) if half else centres
                 centres[size > 0] = sums[size > 0] / size[size > 0, None]
             books.append(np.unique(centres, axis=0))
-        spread = math.sqrt((2 - 2 * similarity) / max(1, sample.shape[1]))
-        return MultiIndex(*books, NormalDist().inv_cdf(recall) * spread)
-
-    def _borders(self, part: np.ndarray, book: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row the codes by distance, and how far the border to each code's region is."""
-        away = (book**2).sum(axis=1) - 2 * part @ book.T
-        order = np.argsort(away, axis=1, kind="stable")
-        away = np.take_along_axis(away, order, axis=1)
-        apart = np.linalg.norm(book[order] - book[order[:, :1]], axis=2)
-        return order, (away - away[:, :1]) / np.maximum(2 * apart, 1e-12)
+            middle = part - part.mean(axis=0)
+            products = books[-1] @ (middle.T @ middle / len(part)) @ books[-1].T
+            own = np.diag(products)
+            spreads.append(2 * np.sqrt(np.maximum(own[:, None] + own - 2 * products, 1e-24)))
+        index = MultiIndex(tuple(books), tuple(spreads), math.inf)
+        if codes <= FEW_CODES:
+            return index
+        tried = tried[np.sort(np.unique(tried, axis=0, return_index=True)[1])]  # repeats differ in no direction
+        return replace(index, reach=float(np.quantile(index._crossed(tried, similarity), recall, method="higher")))
+
+    def _crossed(self, vectors: np.ndarray, similarity: float) -> np.ndarray:
+        """How far from each vector the cell of a made-up neighbour at the threshold is."""
+        away = np.roll(vectors, 1, axis=0) - np.roll(vectors, 2, axis=0)
+        away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+        away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+        others = similarity * vectors + math.sqrt(max(0.0, 1 - similarity**2)) * away
+        half, found = vectors.shape[1] // 2, []
+        for start in range(0, len(vectors), 256):
+            rows = slice(start, start + 256)
+            gaps = []
+            for h, columns in enumerate((slice(None, half), slice(half, None))):
+                home = self._borders(others[rows, columns], h).argmin(axis=1)
+                gaps.append(self._borders(vectors[rows, columns], h)[np.arange(len(home)), home])
+            found.append(np.hypot(*gaps))
+        return np.concatenate(found)
+
+    def _borders(self, part: np.ndarray, half: int) -> np.ndarray:
+        """For each row how far the border to each code's region is; 0 for its own code."""
+        away = (self.books[half] ** 2).sum(axis=1) - 2 * part @ self.books[half].T
+        own = away.argmin(axis=1)
+        return (away - away[np.arange(len(part)), own][:, None]) / self.spreads[half][own]
 
     def cells(self, vectors: np.ndarray) -> list[list[int]]:
         """The cells that each unit vector visits, its own first, by growing distance to their borders."""
@@ -84,15 +117,16 @@ class MultiIndex:
         found = []
         for start in range(0, len(vectors), 64):
             block = vectors[start : start + 64]
-            rows = zip(*self._borders(block[:, :half], self.first), *self._borders(block[:, half:], self.second))
-            for codes_a, away_a, codes_b, away_b in rows:
-                away_a, away_b = np.maximum.accumulate(away_a), np.maximum.accumulate(away_b)
+            away = [self._borders(block[:, :half], 0), self._borders(block[:, half:], 1)]
+            codes = [np.argsort(a, axis=1, kind="stable") for a in away]
+            away = [np.take_along_axis(a, c, axis=1) for a, c in zip(away, codes)]
+            for codes_a, away_a, codes_b, away_b in zip(codes[0], away[0], codes[1], away[1]):
                 visited, queue = [], [(0.0, 0, 0)]
                 while queue:
                     away, i, j = heappop(queue)
                     if away > self.reach:
                         break
-                    visited.append(int(codes_a[i]) * len(self.second) + int(codes_b[j]))
+                    visited.append(int(codes_a[i]) * len(self.books[1]) + int(codes_b[j]))
                     if j + 1 < len(codes_b):
                         heappush(queue, (math.hypot(away_a[i], away_b[j + 1]), i, j + 1))
                     if j == 0 and i + 1 < len(codes_a):
