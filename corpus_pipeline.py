@@ -20,7 +20,10 @@ from trisketch.sources.tables import read_table
 from trisketch.workspace import stored
 
 LEAST_KNOWN = 0.3
-"""Share of a text's trigrams that its language must know."""
+"""Share of a text's trigrams that its language must know, as a part of what it knows in a typical text."""
+
+CHANCE = 0.01
+"""Share of its trigrams that a text in another script may have in common with a language by chance."""
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +32,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     If no document has a language, nothing can be learned and all of them go.
     """
     bound_batches(spark)
-    found = docs.select("*", fit_languages(docs).column(F.col("text")).alias("_found"))
-    known = found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= LEAST_KNOWN))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.lit(False))
+    least = F.create_map(*[F.lit(x) for lang, share in zip(model.languages, model.typical) for x in (lang, max(CHANCE, LEAST_KNOWN * share))])
+    found = docs.select("*", model.column(F.col("text")).alias("_found"))
+    known = found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least[F.col("_found.lang")]))
     return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
 
 

@@ -65,14 +65,19 @@ def _positions(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slices[w, position]`` holds the bits of languages ``64 w`` to ``64 w + 63``."""
+    """``slices[w, position]`` holds the bits of languages ``64 w`` to ``64 w + 63``.
+
+    ``typical`` is the share of its trigrams that each language's filter knows in
+    an unseen text.  It is near 1 for alphabets, and low for scripts with many characters.
+    """
 
     languages: tuple[str, ...]
+    typical: tuple[float, ...]
     slices: np.ndarray
     false_rate: np.ndarray
 
     @staticmethod
-    def build(profiles: dict[str, np.ndarray]) -> LanguageFilters:
+    def build(profiles: dict[str, np.ndarray], typical: dict[str, float]) -> LanguageFilters:
         """Filters of packed trigrams by language; on equal counts the first language wins."""
         slices = np.zeros((-(-len(profiles) // 64), 1 << POSITION_BITS), dtype=np.uint64)
         rates = np.zeros(len(profiles))
@@ -80,7 +85,7 @@ class LanguageFilters:
             at = np.unique(_positions(grams))
             slices[i // 64, at] |= np.uint64(1 << i % 64)
             rates[i] = (len(at) / slices.shape[1]) ** len(_HASHES)
-        return LanguageFilters(tuple(profiles), slices, rates)
+        return LanguageFilters(tuple(profiles), tuple(typical[lang] for lang in profiles), slices, rates)
 
     def identify(self, text: str) -> tuple[str, float]:
         """The language and the share of the text's trigrams that it contains."""
@@ -148,7 +153,7 @@ def fit_languages(documents: DataFrame, max_per_language: int = MAX_PER_LANGUAGE
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
     if not languages:
-        return LanguageFilters.build({})
+        return LanguageFilters.build({}, {})
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, max_per_language / sizes[lang]))])
     picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     counts = (
@@ -158,8 +163,12 @@ def fit_languages(documents: DataFrame, max_per_language: int = MAX_PER_LANGUAGE
     # The most frequent trigrams of a language, found per hash part first so that no task sorts them all.
     key = F.struct((-F.col("n")).alias("n"), "gram")
     best = counts.groupBy("lang", F.pmod(F.hash("gram"), F.lit(64)).alias("part")).agg(
-        F.slice(F.sort_array(F.collect_list(key)), 1, profile).alias("top"))
+        F.slice(F.sort_array(F.collect_list(key)), 1, profile).alias("top"), F.sum("n").alias("total"))
     rows = best.groupBy("lang").agg(
-        F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, profile)["gram"].alias("grams")).collect()
+        F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, profile).alias("top"), F.sum("total").alias("total"),
+    ).select("lang", F.col("top.gram").alias("grams"), F.col("top.n").alias("below"), "total").collect()
     found = {r["lang"]: np.array(r["grams"], dtype=np.int64) for r in rows}
-    return LanguageFilters.build({lang: found.get(lang, np.zeros(0, dtype=np.int64)) for lang in languages})
+    # A trigram seen once would be unknown if its text had not been seen.
+    typical = {r["lang"]: -sum(n for n in r["below"] if n < -1) / r["total"] for r in rows}
+    return LanguageFilters.build(
+        {lang: found.get(lang, np.zeros(0, dtype=np.int64)) for lang in languages}, {lang: typical.get(lang, 0.0) for lang in languages})
