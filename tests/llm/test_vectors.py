@@ -36,6 +36,23 @@ def test_few_or_no_candidates(spark):
     assert nearest(data.limit(0), data.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [25, 8192])
+def test_repeated_rows_take_one_rank(spark, block):
+    vectors = np.random.default_rng(8).normal(size=(60, 6)).astype(np.float32)
+    data = table(spark, vectors, odd=False)
+    wanted = {tuple(r) for r in nearest(data.where("vec_id < 5"), data).collect()}
+    repeated = data.union(data.where("vec_id < 9")).union(data.where("vec_id < 3"))
+    got = [tuple(r) for r in nearest(repeated.where("vec_id < 5"), repeated, block=block).collect()]
+    assert len(got) == len(wanted) == 50 and set(got) == wanted
+
+
+def test_rows_that_share_an_id_count_with_their_best_score(spark):
+    rows = [(0, [1.0, 0.0], 0), (0, [0.0, 1.0], 0), (1, [3.0, 0.0], 0), (2, [0.0, 2.0], 0), (2, [1.0, 0.0], 0), (3, [0.5, 0.5], 0)]
+    data = spark.createDataFrame(rows, SCHEMA)
+    got = [tuple(r) for r in nearest(data.where("vec_id = 0"), data, k=3).orderBy("rank").collect()]
+    assert got == [(0, 1, 1, 3 * 1024**2), (0, 2, 2, 2 * 1024**2), (0, 3, 3, 1024**2 // 2)]
+
+
 @pytest.mark.parametrize("tile", [20, 1024])
 def test_duplicate_groups_match_brute_force(spark, tile):
     rng = np.random.default_rng(6)

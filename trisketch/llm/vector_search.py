@@ -55,17 +55,25 @@ def _search(k: int, scale: int):
         found: dict[str, list[np.ndarray]] = {"query_id": [], "vec_id": [], "score": []}
         if queries.num_rows and candidates.num_rows:
             candidates = candidates.sort_by("vec_id")
-            ids, query_ids = (t.column("vec_id").to_numpy() for t in (candidates, queries))
+            query_ids = queries.column("vec_id").to_numpy()
+            ids, starts = np.unique(candidates.column("vec_id").to_numpy(), return_index=True)
             vectors, wanted = (np.floor(matrix(t.column("vector")) * scale) for t in (candidates, queries))
             for start in range(0, len(wanted), _ROWS):
                 scores = _product(wanted[start : start + _ROWS], vectors)
+                if len(ids) < len(vectors):
+                    scores = np.maximum.reduceat(scores, starts, axis=1)
                 for i, (query, at) in enumerate(_best(query_ids[start : start + _ROWS], ids, scores, k)):
                     found["query_id"].append(np.full(len(at), query))
                     found["vec_id"].append(ids[at])
                     found["score"].append(scores[i, at])
         columns = {n: np.concatenate(v) if v else np.zeros(0, dtype=np.int64) for n, v in found.items()}
+        # All rows of a query are in this block, so its lists become one here.
+        best = pa.table(columns).group_by(["query_id", "vec_id"]).aggregate([("score", "max")])
         block = key[0].as_py() if len(key) else 0
-        return pa.table({**columns, "block": pa.array([block] * len(columns["score"]), pa.int64())})
+        return pa.table({
+            "query_id": best["query_id"], "vec_id": best["vec_id"], "score": best["score_max"],
+            "block": pa.array([block] * len(best), pa.int64()),
+        })
 
     return search
 
@@ -75,9 +83,11 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, scale: int = SC
 
     Both tables are ``(vec_id, embedding)``.  Components are multiplied by
     ``scale`` and rounded down; the score is the inner product of these whole
-    numbers, held within 64 bits.  Ties go to the smaller ``vec_id``.  Rows
-    without an id, and vectors that are null, empty or hold null or non-finite
-    components, take no part.  Vectors of different lengths raise an error.
+    numbers, held within 64 bits.  Ties go to the smaller ``vec_id``.  Rows that
+    share an id, in either table, count as one vector with the best of their
+    scores.  Rows without an id, and vectors that are null, empty or hold null
+    or non-finite components, take no part.  Vectors of different lengths raise
+    an error.
     """
     queries, vectors = (
         t.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
