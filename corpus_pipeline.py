@@ -48,10 +48,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; rows without an id stay."""
+    """Keep one row of each group of near-duplicates, with the smallest id if any has one.
+
+    Rows are told apart by a number of their own, as ids may be repeated or missing.
+    """
     bound_batches(spark)
-    others = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(stored(others, "similar_documents"), "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    found = stored(found.join(rows.select("_row", "doc_id"), "_row"), "similar_rows")
+    order = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row")
+    groups = found.groupBy("component_id").agg(F.min(order)["_row"].alias("_kept"), F.count("*").alias("n")).where("n > 1")
+    others = found.join(stored(groups, "similar_groups"), "component_id").where(F.col("_row") != F.col("_kept")).select("_row")
+    return rows.join(stored(others, "similar_documents"), "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

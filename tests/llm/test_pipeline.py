@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import keep_known_languages, keep_one_of_similar
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -18,3 +18,11 @@ def test_scripts_with_many_characters_are_kept(spark):
     got = {r["doc_id"]: r["lang"] for r in keep_known_languages(spark, docs, "").collect()}
     assert {i for i in range(300) if got.get(i) == "zh"} == set(range(300))
     assert set(range(300, 350)) <= set(got) and 350 not in got
+
+
+def test_one_row_of_each_similar_group_is_kept(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(300)) for name in "abcd")
+    rows = [(7, a), (3, a), (3, a), (None, a), (None, b), (None, b), (5, c), (5, c), (5, d)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], SCHEMA)
+    got = [(r["doc_id"], r["text"]) for r in keep_one_of_similar(spark, docs, "").collect()]
+    assert len(got) == 4 and set(got) == {(3, a), (None, b), (5, c), (5, d)}
