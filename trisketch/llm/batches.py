@@ -29,6 +29,16 @@ def texts(column: pa.Array) -> Iterator[str]:
         yield value.as_py() or ""
 
 
+def words_of(text: str) -> list[bytes]:
+    """The runs of other characters than ASCII white space, in UTF-8."""
+    return text.encode("utf-8", "replace").split()
+
+
+def row_key(doc_id: Column, text: Column) -> Column:
+    """A key for rows whose ids may be repeated or missing: only rows that are equal in id and text share one."""
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text"))
+
+
 def crc_remainder(key: Column, divisor: int) -> Column:
     """``crc32`` of the key written as text, modulo ``divisor``: a split that stays the same everywhere.
 

@@ -19,6 +19,7 @@ from trisketch.llm.line_dedup import remove_boilerplate
 from trisketch.llm.mixing import mix_sources, tempered_weights
 from trisketch.llm.quality import fit_quality, quality_score
 from trisketch.llm.simhash import near_duplicates
+from trisketch.llm.substring_dedup import repeated_passages, without_spans
 from trisketch.llm.url_filter import fit_url_filter, host, matching_rule, path
 from trisketch.llm.vector_dedup import near_duplicate_vectors
 from trisketch.llm.vector_search import nearest
@@ -97,6 +98,14 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
         F.sha2("c.decoded", 256).alias("decoded_sha256"))
 
 
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many of them lie in passages of 35 words or more that appear elsewhere, and a digest of the others."""
+    bound_batches(spark)
+    found = repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = found.select("doc_id", without_spans(F.col("text"), F.col("repeats")).alias("kept"))
+    return kept.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block each page: by the longest rule that fits, else by trees learned from ruled URLs."""
     bound_batches(spark)
