@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 import time
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import SketchSpec
 from trisketch.operators import frequency as fq
 from trisketch.sources.tables import ITEM_EVENTS_SCHEMA
-from trisketch.streaming import running
+from trisketch.streaming import running, source
 from trisketch.streaming.ingest import ThresholdIngest, rows_before
 from trisketch.streaming.source import table_stream
 
@@ -158,3 +159,57 @@ def test_single_parquet_file_streams(spark, scratch):
         .option("checkpointLocation", f"{scratch}/ck").start()
     q.awaitTermination()
     assert spark.sql("SELECT item FROM one_file").collect()[0]["item"] == 5
+
+
+def test_old_snapshots_go(spark, scratch):
+    files = write_files(spark, f"{scratch}/in", [[(s, s)] for s in range(7)])
+    running.streaming_item_counts(stream_of(spark, files), 1, 30, scratch).awaitTermination()
+    assert len([f for f in os.listdir(f"{scratch}/counts") if f.startswith("epoch=")]) == 2
+    assert running.read_item_counts(spark, scratch).first()["n_total"] == 7
+
+
+def test_large_tables_make_several_batches(spark, scratch, monkeypatch):
+    files = write_files(spark, f"{scratch}/in", [[(s, s % 3)] for s in range(6)])
+    monkeypatch.setattr(source, "MAX_BATCH_BYTES", 3000)
+    query = running.streaming_exact_frequencies(table_stream(spark, f"{files}/*", ITEM_EVENTS_SCHEMA), 0, 3, scratch)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] >= 2
+    assert dict(running.read_frequencies(spark, scratch).collect()) == {0: 2, 1: 2, 2: 2}
+
+
+def test_nothing_read_yet(spark, scratch):
+    os.mkdir(f"{scratch}/in")
+    running.streaming_exact_frequencies(table_stream(spark, f"{scratch}/in", ITEM_EVENTS_SCHEMA), 0, 3, scratch).awaitTermination()
+    assert running.read_frequencies(spark, scratch).count() == 0
+
+
+def test_heavy_items_among_all_integers(spark, scratch):
+    rng = random.Random(3)
+    heavy = {-(2**63): 900, 2**63 - 1: 700, 0: 500, 17: 220, 18: 150}
+    items = [i for i, n in heavy.items() for _ in range(n)] + [rng.getrandbits(64) - 2**63 for _ in range(40_000 - sum(heavy.values()))]
+    rng.shuffle(items)
+    for i in range(4):
+        rows = [(0, T0, "f", item) for item in items[i::4]]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/part={i}")
+    for _ in range(2):  # the second run starts from the checkpoint and finds nothing new
+        running.streaming_heavy_items(stream_of(spark, f"{scratch}/in"), scratch, 222).awaitTermination()
+    got = {r["item"]: r["est_freq"] for r in running.read_heavy_items(spark, scratch, 0.0045).collect()}
+    assert set(got) == set(heavy) - {18}
+    assert all(abs(n - heavy[i]) <= 40 for i, n in got.items())
+
+
+def test_feed_recording_stopped_and_resumed(spark, scratch):
+    rows = [(T0 + dt.timedelta(seconds=s % 50), s % 7, f"{s % 9}\r") for s in range(400)] + [(T0, 0, "bad\tline")]
+    for i in range(7):
+        os.makedirs(f"{scratch}/in/p{i}")
+        with open(f"{scratch}/in/p{i}/0.txt", "w") as file:
+            file.writelines(f"{int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)}\t{line}\n" for at, part, line in rows if part == i)
+    ingest = ThresholdIngest(f"{scratch}/state", 10**7, 1, 20, SketchSpec.standard(16), max_epochs=2, quarantine_bad=True)
+    runs = 1
+    while not ingest.run(source.feed_file_stream(spark, f"{scratch}/in", 1)):
+        runs += 1
+    items = spark.createDataFrame([(int(line),) for _, _, line in rows[:-1]], "item bigint")
+    batch = fq.count_sketch(items, SketchSpec.standard(16), 1, 20).cells
+    assert runs > 2 and sorted(ingest.sketch(spark).cells.collect()) == sorted(batch.collect())
+    assert ingest.counts(spark).first()["batches"] == 50
+    assert [r["line"] for r in spark.read.parquet(f"{scratch}/state/quarantine").collect()] == ["bad\tline"]

@@ -222,7 +222,7 @@ def raw_line_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_change_items(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """Per hour, the ``k`` items whose frequency changed most since the hour before, by the sketches' difference."""
-    hour, spec = F.date_trunc("hour", F.col("received_at")), standard_spec()
+    hour, spec = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600), standard_spec()
     items = decoded_items(spark, folder).where(F.col("item").between(LEFT, RIGHT))
     freqs = items.groupBy(hour.alias("hour_start"), "item").agg(F.count("*").alias("freq"))
     # Each hour counts for itself and, with the opposite sign, for the hour after it.

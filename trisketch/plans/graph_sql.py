@@ -8,7 +8,7 @@ remainders.
 
 from __future__ import annotations
 
-from trisketch.plans.graph import COLORS, RUN_COEFFICIENTS, SWEEP_COLORS
+from trisketch.plans.graph import COLORS, RUN_COEFFICIENTS, RUNS, SWEEP_COLORS
 
 
 def _pmod(x: str, p: int) -> str:
@@ -131,7 +131,7 @@ def _runs_sql(colorings: list[tuple[int, int, int]]) -> str:
     return " UNION ALL ".join(parts)
 
 
-_RUNS = [(a, b, COLORS) for a, b in RUN_COEFFICIENTS]
+_RUNS = [(a, b, COLORS) for a, b in RUN_COEFFICIENTS[:RUNS]]
 
 COLORING_RUN_ESTIMATES = f"""
 {WITH_TRIANGLES}

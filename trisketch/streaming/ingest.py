@@ -116,7 +116,7 @@ class ThresholdIngest:
             F.count("*").alias("freq"), F.max("received_at").alias("newest"),
         ).write.mode("overwrite").parquet(path)
         if self.quarantine_bad:
-            batch.where(~F.col("good")).select("line_id", "received_at", "feed", "line") \
+            batch.where(~F.col("good")).drop("batch_start", "good", "item") \
                 .write.mode("overwrite").parquet(f"{self.out}/quarantine/epoch={epoch_id}")
         if self.lateness is not None:
             seen = spark.read.parquet(path).agg(F.sum("freq").alias("n"), F.max("newest").alias("t")).first()

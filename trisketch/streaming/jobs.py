@@ -24,6 +24,9 @@ from trisketch.streaming.sinks import EpochLogSink, read_epoch_log, run_until_do
 from trisketch.streaming.source import table_stream
 from trisketch.workspace import run_dir
 
+FEED_THRESHOLD = 10_000_000
+"""Rows of a live feed after which its ingestion stops admitting batches."""
+
 THRESHOLD_SHARE = 0.35
 """Share of the stream's rows after which threshold ingestion stops admitting batches."""
 
@@ -101,16 +104,16 @@ def streaming_f2(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_hitter_episodes(spark: SparkSession, folder: str, share: int = 1, minutes: int = 5) -> DataFrame:
     """Spells of successive windows in which an item makes up ``share`` percent or more of the in-range rows.
 
-    The stream logs each event id once, whenever it arrives, so redeliveries
-    and late rows need no limit.  The windows are summed from that log.
+    The stream only logs the events; redeliveries are removed when the log is
+    read.  So they and late rows may come at any time, and no state grows.
     """
     out = run_dir(spark, "heavy_hitter_episodes")
     length = F.expr(f"interval {minutes} minutes")
-    events = item_event_stream(spark, folder).where(F.col("item").between(LEFT, RIGHT)).dropDuplicates(["event_id"])
-    rows = events.select("item", F.window("received_at", f"{minutes} minutes")["start"].alias("start_at"))
+    events = item_event_stream(spark, folder).where(F.col("item").between(LEFT, RIGHT))
+    rows = events.select("event_id", "item", F.window("received_at", f"{minutes} minutes")["start"].alias("start_at"))
     _run(rows.writeStream.outputMode("append").foreachBatch(EpochLogSink(f"{out}/events"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    log = read_epoch_log(spark, f"{out}/events", "item bigint, start_at timestamp")
+    log = read_epoch_log(spark, f"{out}/events", "event_id bigint, item bigint, start_at timestamp").dropDuplicates(["event_id"])
     per_item = log.groupBy("start_at", "item").agg(F.count("*").alias("freq"))
     totals = per_item.groupBy("start_at").agg(F.sum("freq").alias("total"))
     heavy = per_item.join(totals, "start_at").where(F.col("freq") * 100 >= F.col("total") * share)
@@ -123,6 +126,13 @@ def heavy_hitter_episodes(spark: SparkSession, folder: str, share: int = 1, minu
     ).drop("run")
 
 
+def heavy_items_any_id(spark: SparkSession, folder: str, share: float = 0.0045) -> DataFrame:
+    """Items that make up a ``share`` of the whole stream, sought among all 64-bit integers."""
+    out = run_dir(spark, "heavy_items_any_id")
+    _run(running.streaming_heavy_items(item_event_stream(spark, folder), out, most=math.ceil(1 / share)))
+    return running.read_heavy_items(spark, out, share)
+
+
 def streaming_item_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines parsed as they arrive; bad lines go to a quarantine and never stop the stream."""
     out = run_dir(spark, "streaming_item_line_quarantine")
@@ -198,3 +208,15 @@ def count_sketch_stream_job(spark: SparkSession, folder: str, depth: int = 3, wi
                              left, right, sketch_spec(depth, width), quarantine_bad=True)
     ingest.run(item_line_stream(spark, folder))
     return ingest.report(spark, k)
+
+
+def feed_sketch_job(spark: SparkSession, lines: DataFrame, threshold: int = FEED_THRESHOLD, depth: int = 3, width: int = SKETCH_WIDTH,
+                    k: int = TOP_K, left: int = LEFT, right: int = RIGHT) -> DataFrame:
+    """Threshold ingestion of a live text feed in one-second batches, then the frequency report.
+
+    ``lines`` is a stream from a socket or from a feed's recording.
+    """
+    check_sketch_params(depth, width, k, left, right)
+    ingest = ThresholdIngest(run_dir(spark, "feed_sketch_job"), threshold, left, right, sketch_spec(depth, width), quarantine_bad=True)
+    ingest.run(lines)
+    return ingest.report(spark, k)

@@ -8,14 +8,11 @@ the output exactly-once.
   own, for ``complete`` mode aggregations of bounded size; :func:`read_snapshot`
   takes the newest finished one, so a result is readable at any time.
 * :class:`EpochLogSink` writes each epoch's rows to their own folder
-  ``<path>/epoch=<id>``, for ``update`` and ``append`` mode output; readers
-  take the newest row per key (:func:`latest_per_key`) or all rows.
+  ``<path>/epoch=<id>``, for ``append`` mode output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +30,23 @@ class EpochLogSink:
 
 
 class SnapshotSink(EpochLogSink):
-    """An epoch log whose every epoch holds the full result."""
+    """An epoch log whose every epoch holds the full result.
+
+    Only the newest two results of a run are kept: the last one, and the one
+    before for readers that are still at it.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.written: list[int] = []
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        super().__call__(batch, epoch_id)
+        self.written.append(epoch_id)
+        spark = batch.sparkSession
+        while len(self.written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/epoch={self.written.pop(0)}")
+            old.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -53,12 +66,6 @@ def read_epoch_log(spark: SparkSession, path: str, schema: str | None = None) ->
         return spark.createDataFrame([], f"{schema}, epoch int")
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest value of each key in an ``update``-mode epoch log."""
-    newest = F.max_by(F.struct(*values), F.col("epoch")).alias("v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
-
-
 def run_until_done(query: StreamingQuery, stop=None, poll_seconds: float = 0.2) -> None:
     """Wait for a query to finish, stopping it once ``stop()`` is true; re-raise its failure.
 
