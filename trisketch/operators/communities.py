@@ -1,7 +1,9 @@
 """Dense communities: the connected parts of a graph's k-truss.
 
 The k-truss is the largest set of edges in which every edge lies in at least
-``k - 2`` triangles of the set.  The triangles are listed once; then the edges
+``k - 2`` triangles of the set.  Its vertices have ``k - 1`` neighbours there at
+least, so the sparse parts of the graph are removed first.  The triangles of
+the rest are listed once; then the edges
 with too few of them go, with every triangle that they belong to, until none
 is left to remove.
 """
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.components import components
+from trisketch.operators.cores import thinned
 from trisketch.operators.graph import GRAPH_KEYS
 from trisketch.operators.triangles import list_triangles
 from trisketch.workspace import stored
@@ -34,7 +37,7 @@ def truss_triangles(edges: DataFrame, k: int, keys: Sequence[str] = GRAPH_KEYS)
         raise ValueError(f"a truss with triangles needs k of at least 3, got {k}")
     corners = F.array_sort(F.array("u", "w", "x"))
     triangles = stored(
-        list_triangles(edges, keys).select(*keys, *[corners[i].alias(name) for i, name in enumerate("abc")]), "triangles")
+        list_triangles(thinned(edges, k - 1, keys), keys).select(*keys, *[corners[i].alias(name) for i, name in enumerate("abc")]), "triangles")
     while True:
         weak = stored(_edges_of(triangles, keys).where(F.col("triangles") < k - 2).drop("triangles"), "weak_edges")
         if weak.isEmpty():

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import Coloring, edge_bucket
+from trisketch.workspace import stored
 
 GRAPH_KEYS = ("graph_id",)
 
@@ -73,6 +74,20 @@ def vertices(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
     return edges.select(*keys, F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def number_vertices(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """``(*keys, id, number)``: the vertices of each graph numbered from 0 in the order of their ids.
+
+    They are sorted over all tasks and numbered within each one, so a large
+    graph has no task of its own.
+    """
+    order = vertices(edges, keys).repartitionByRange(*keys, "id").sortWithinPartitions(*keys, "id")
+    found = stored(order.select("*", F.monotonically_increasing_id().alias("at")), "vertex_order").withColumn("task", F.shiftright("at", 33))
+    earlier = Window.partitionBy(*keys).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    spans = found.groupBy(*keys, "task").agg(F.count("*").alias("n"), F.min("at").alias("first")).select(
+        *keys, "task", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return found.join(spans, [*keys, "task"]).select(*keys, "id", (F.col("at") + F.col("shift")).alias("number"))
+
+
 def color_vertices(edges: DataFrame, coloring: Coloring, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
     """Colour ``(*keys, id, color)`` of every vertex of a graph."""
     return vertices(edges, keys).select(*keys, "id", coloring(F.col("id")).alias("color"))

@@ -196,6 +196,19 @@ def triangle_sums(
     return triangle_probes(edges, keys, checkpoint, max_out_neighbours).groupBy(*keys).agg(F.sum(found).cast("bigint").alias("triangles"))
 
 
+def count_four_cliques(edges: DataFrame, groups: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """``(*keys, four_cliques)``: groups of four vertices that are all joined, for each key group in ``groups``.
+
+    The triangles with one lowest-ranked vertex are the edges of a small graph
+    among its neighbours.  A triangle in there makes a four-clique with it, so
+    the second step is a triangle count again and splits hubs in the same way.
+    """
+    inner = list_triangles(edges, keys).select(
+        *keys, F.col("u").alias("lowest"), F.least("w", "x").alias("src"), F.greatest("w", "x").alias("dst"))
+    found = triangle_sums(stored(inner, "neighbour_graphs"), [*keys, "lowest"])
+    return with_zeros(groups, found.groupBy(*keys).agg(F.sum("triangles").alias("four_cliques")), keys, ["four_cliques"])
+
+
 def count_triangles(
     edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS, checkpoint: bool | None = None,
     max_out_neighbours: int | None = None,

@@ -17,7 +17,7 @@ from trisketch.functions.stats import median_of, ratio
 from trisketch.operators import frequency as fq
 from trisketch.sources import items as item_sources
 from trisketch.sources.tables import read_table
-from trisketch.workspace import run_dir
+from trisketch.workspace import run_dir, stored
 
 LEFT, RIGHT = 1, 20000
 """Inclusive item range of the standard reports."""
@@ -98,6 +98,36 @@ def feed_sketches(spark: SparkSession, folder: str) -> DataFrame:
     return saved.cells.select("feed", "j", "bucket", "counter")
 
 
+def feed_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two feeds with the items they share and the product of their frequencies, exact and from their sketches."""
+    freqs = decoded_items(spark, folder).where(F.col("item").between(LEFT, RIGHT)).groupBy("feed", "item").agg(F.count("*").alias("freq"))
+    freqs = stored(freqs.where(F.col("feed").isNotNull()), "feed_frequencies")
+    spec = standard_spec()
+    sketches = stored(fq.sketch_of_frequencies(freqs, spec, ("feed",)).cells, "feed_sketches")
+
+    def side(table: DataFrame, name: str, value: str) -> DataFrame:
+        return table.withColumnsRenamed({"feed": f"feed_{name}", value: name}).withColumn(name, F.col(name).cast("decimal(19,0)"))
+
+    def pairs(table: DataFrame, value: str, on: list[str]) -> DataFrame:
+        both = side(table, "a", value).join(side(table, "b", value), on).where(F.col("feed_a") < F.col("feed_b"))
+        return both.withColumn("product", F.col("a") * F.col("b"))
+
+    exact = pairs(freqs, "freq", ["item"]).groupBy("feed_a", "feed_b").agg(F.count("*").alias("shared_items"), F.sum("product").alias("product"))
+    rows = [F.coalesce(F.sum(F.when(F.col("j") == j, F.col("product"))), F.lit(0)).cast("decimal(38,0)") for j in range(spec.depth)]
+    estimates = pairs(sketches, "counter", ["j", "bucket"]).groupBy("feed_a", "feed_b").agg(
+        F.array_sort(F.array(*rows))[spec.depth // 2].alias("est_product"))
+    moments = stored(freqs.groupBy("feed").agg(F.sum(F.col("freq").cast("double") * F.col("freq")).alias("f2")), "feed_moments")
+    a, b = (moments.select(F.col("feed").alias(f"feed_{x}"), F.col("f2").alias(f"f2_{x}")) for x in "ab")
+    feeds = a.join(b, F.col("feed_a") < F.col("feed_b"))  # one row of the result each
+    none = F.lit(0).cast("decimal(38,0)")
+    found = feeds.join(exact, ["feed_a", "feed_b"], "left").join(estimates, ["feed_a", "feed_b"], "left")
+    product = F.coalesce("product", none)
+    return found.select(
+        "feed_a", "feed_b", F.coalesce("shared_items", F.lit(0)).alias("shared_items"), product.alias("product"),
+        F.coalesce("est_product", none).alias("est_product"),
+        F.least(F.lit(1.0), product.cast("double") / F.sqrt(F.col("f2_a") * F.col("f2_b"))).alias("similarity"))
+
+
 def batch_sketch_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Per one-second batch, the sketch cells that batch adds."""
     items = decoded_items(spark, folder).withColumn("batch_start", item_sources.batch_second())

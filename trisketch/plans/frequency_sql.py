@@ -128,6 +128,26 @@ FEED_SKETCHES = cells_sql(
     f"SELECT feed, item, count(*) AS freq FROM ({EVENTS}) WHERE item BETWEEN {LEFT} AND {RIGHT} GROUP BY feed, item",
     SKETCH_WIDTH, by="feed")
 
+FEED_SIMILARITY = f"""
+WITH freqs AS (SELECT feed, item, count(*) AS freq FROM item_events WHERE item BETWEEN {LEFT} AND {RIGHT} GROUP BY ALL),
+cells AS ({FEED_SKETCHES}),
+moments AS (SELECT feed, sum(CAST(freq AS DOUBLE) * freq) AS f2 FROM freqs GROUP BY feed),
+exact AS (
+    SELECT a.feed AS feed_a, b.feed AS feed_b, count(*) AS n, sum(a.freq * b.freq) AS product
+    FROM freqs a JOIN freqs b ON a.item = b.item AND a.feed < b.feed GROUP BY ALL),
+per_row AS (
+    SELECT a.feed AS feed_a, b.feed AS feed_b, a.j, sum(a.counter * b.counter) AS product
+    FROM cells a JOIN cells b ON a.j = b.j AND a.bucket = b.bucket AND a.feed < b.feed GROUP BY ALL),
+estimates AS (
+    SELECT feed_a, feed_b, list_sort(list(coalesce(product, 0)))[2] AS est_product
+    FROM (SELECT DISTINCT a.feed AS feed_a, b.feed AS feed_b, range AS j FROM moments a, moments b, range(3))
+    LEFT JOIN per_row USING (feed_a, feed_b, j) GROUP BY ALL)
+SELECT a.feed AS feed_a, b.feed AS feed_b, CAST(coalesce(n, 0) AS BIGINT) AS shared_items,
+       CAST(coalesce(product, 0) AS DECIMAL(38, 0)) AS product, CAST(est_product AS DECIMAL(38, 0)) AS est_product,
+       least(1.0, coalesce(product, 0) / sqrt(a.f2 * b.f2)) AS similarity
+FROM moments a JOIN moments b ON a.feed < b.feed
+JOIN estimates e ON e.feed_a = a.feed AND e.feed_b = b.feed LEFT JOIN exact x ON x.feed_a = a.feed AND x.feed_b = b.feed"""
+
 BATCH_SKETCH_DELTAS = cells_sql(
     f"SELECT date_trunc('second', received_at) AS batch_start, item, count(*) AS freq FROM ({EVENTS}) "
     f"WHERE item BETWEEN {LEFT} AND {RIGHT} GROUP BY ALL", SKETCH_WIDTH, by="batch_start")
@@ -235,6 +255,7 @@ FREQUENCY_SQL = {
     "count_sketch": COUNT_SKETCH,
     "merge_sketches": MERGE_SKETCHES,
     "feed_sketches": FEED_SKETCHES,
+    "feed_similarity": FEED_SIMILARITY,
     "batch_sketch_deltas": BATCH_SKETCH_DELTAS,
     "estimate_frequencies": ESTIMATE_FREQUENCIES,
     "estimate_f2": ESTIMATE_F2,

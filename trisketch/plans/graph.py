@@ -18,7 +18,7 @@ from trisketch.functions.hashing import Coloring
 from trisketch.functions.stats import ratio
 from trisketch.operators.frequency import side_by_side
 from trisketch.operators import graph as g
-from trisketch.operators import communities, ledger
+from trisketch.operators import communities, cores, ledger, neighbourhoods
 from trisketch.operators import triangles as t
 from trisketch.sources import edges as edge_sources
 from trisketch.sources.tables import read_table
@@ -386,20 +386,64 @@ def dense_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities.dense_communities(canonical_edges(spark, folder))
 
 
-def catalog_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact triangles of every catalogued graph, from typed rows or text lines as its form says."""
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Core number of every vertex of each simple graph."""
+    return cores.core_numbers(canonical_edges(spark, folder), KEYS)
+
+
+def four_clique_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of four vertices that are all joined to each other, per graph."""
+    canon, ids = _canonical(spark, folder)
+    return t.count_four_cliques(canon, ids, KEYS)
+
+
+def similar_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of vertices that share three neighbours or more, and at least half of all that either has."""
+    return neighbourhoods.similar_vertices(canonical_edges(spark, folder))
+
+
+def vertex_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vertices each vertex reaches within one to four steps."""
+    return neighbourhoods.vertex_reach(canonical_edges(spark, folder))
+
+
+def _catalog(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The catalogue and the simple graphs in it, from typed rows or text lines as their form says."""
     sets = read_table(spark, folder, "graph_sets").select("graph_id", "name", "kind", "form")
     table_ids = sets.where(F.col("form") == "table").select("graph_id")
     text_ids = sets.where(F.col("form") == "text").select("graph_id")
     typed = _edges(spark, folder).join(table_ids, "graph_id", "left_semi").select("graph_id", "src", "dst")
-    q = _quarantined_text(spark, folder, "catalog_triangle_counts")
+    q = _quarantined_text(spark, folder, job)
     text = edge_sources.typed_edges(q).join(text_ids, "graph_id", "left_semi").select("graph_id", "src", "dst")
-    canon = g.canonical_edges(typed.unionByName(text), KEYS)
+    return sets, g.canonical_edges(typed.unionByName(text), KEYS)
+
+
+def catalog_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact triangles of every catalogued graph."""
+    sets, canon = _catalog(spark, folder, "catalog_triangle_counts")
     n_edges = canon.groupBy("graph_id").agg(F.count("*").alias("n_edges"))
     out = t.with_zeros(sets, n_edges, KEYS, ["n_edges"])
     return t.with_zeros(out, t.count_triangles(canon, KEYS), KEYS, ["triangles"])
 
 
+def graph_export_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every catalogued graph as text files of ``u,v`` lines, with its vertices numbered from 0.
+
+    ``out`` gets the folders ``edges/graph_id=<id>`` with the text files and
+    ``vertices`` with each number's original id.  Returns the edges as written.
+    """
+    out = out or run_dir(spark, "graph_export_job")
+    canon = stored(_catalog(spark, folder, "graph_export_job")[1], "catalog_edges")
+    g.number_vertices(canon, KEYS).write.parquet(f"{out}/vertices")
+    numbers = spark.read.parquet(f"{out}/vertices")
+    for end, name in (("src", "u"), ("dst", "v")):
+        canon = canon.join(numbers.select(*KEYS, F.col("id").alias(end), F.col("number").alias(name)), [*KEYS, end])
+    canon.select(*KEYS, F.concat_ws(",", "u", "v").alias("value")).write.partitionBy(*KEYS).text(f"{out}/edges")
+    lines = spark.read.schema("value string, graph_id bigint").text(f"{out}/edges")
+    ends = F.split("value", ",").cast("array<bigint>")
+    return lines.select("graph_id", ends[0].alias("u"), ends[1].alias("v"))
+
+
 # ---------------------------------------------------------------- co-purchase graph
 
 

@@ -280,7 +280,29 @@ SELECT graph_id, day AS load_date, new_edges, coalesce(n, 0) AS new_triangles,
        CAST(sum(new_edges) OVER w AS BIGINT) AS n_edges, CAST(sum(coalesce(n, 0)) OVER w AS BIGINT) AS triangles
 FROM days LEFT JOIN closed USING (graph_id, day) WINDOW w AS (PARTITION BY graph_id ORDER BY day)"""
 
+FOUR_CLIQUE_COUNTS = f"""
+{WITH_TRIANGLES}, cliques AS (
+    SELECT t.graph_id, count(*) AS n FROM tri t
+    JOIN canon a ON a.graph_id = t.graph_id AND a.src = t.z
+    JOIN canon b ON b.graph_id = t.graph_id AND b.src = t.y AND b.dst = a.dst
+    JOIN canon c ON c.graph_id = t.graph_id AND c.src = t.x AND c.dst = a.dst
+    GROUP BY t.graph_id)
+SELECT graph_id, CAST(coalesce(n, 0) AS BIGINT) AS four_cliques FROM graphs LEFT JOIN cliques USING (graph_id)"""
+
+SIMILAR_VERTICES = f"""
+WITH canon AS ({CANONICAL}), ends AS ({_ENDS}),
+degrees AS (SELECT graph_id, id, count(*) AS n FROM ends GROUP BY ALL),
+pairs AS (
+    SELECT x.graph_id, x.id AS a, y.id AS b, count(*) AS common
+    FROM ends x JOIN ends y ON x.graph_id = y.graph_id AND x.nbr = y.nbr AND x.id < y.id GROUP BY ALL HAVING count(*) >= 3)
+SELECT p.graph_id, a, b, CAST(common AS BIGINT) AS common, common / (da.n + db.n - common) AS similarity, e.src IS NOT NULL AS linked
+FROM pairs p JOIN degrees da ON da.graph_id = p.graph_id AND da.id = a JOIN degrees db ON db.graph_id = p.graph_id AND db.id = b
+LEFT JOIN canon e ON e.graph_id = p.graph_id AND e.src = a AND e.dst = b
+WHERE common / (da.n + db.n - common) >= 0.5"""
+
 GRAPH_SQL = {
+    "four_clique_counts": FOUR_CLIQUE_COUNTS,
+    "similar_vertices": SIMILAR_VERTICES,
     "daily_triangle_ledger": DAILY_TRIANGLE_LEDGER,
     "canonical_edges": CANONICAL_EDGES,
     "edge_count": EDGE_COUNT,
