@@ -5,10 +5,11 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from trisketch.llm.batches import sampled
 from trisketch.llm.boosting import fit
 from trisketch.llm.language import fit_languages
 from trisketch.llm.quality import fit_quality, quality_score
-from trisketch.llm.url_filter import fit_url_filter, host, matching_rule, path
+from trisketch.llm.url_filter import fit_url_filter, host, matching_rule, path, url_score, with_suffix_statistics
 
 WORDS = {"aa": "the and that with this from have which were their".split(), "bb": "der und die ist nicht werden auch einen über für".split()}
 
@@ -60,7 +61,28 @@ def test_url_parts_and_rules(spark):
 
 def test_url_filter_on_held_out_urls(spark):
     rows = [(f"http://s{i}.{'bad' if i % 2 else 'good'}.test/{i}", i % 2 if i < 600 else None) for i in range(800)] + [(None, None)]
-    table = spark.createDataFrame(rows, "url string, blocked int")
-    got = table.select("url", fit_url_filter(table).score(F.col("url")).alias("score")).collect()
-    assert all((r["score"] >= 0.5) == ("bad" in r["url"]) for r in got if r["url"])
-    assert fit_url_filter(table.limit(0)).suffixes.shape == (4096, 2)
+    table = with_suffix_statistics(spark.createDataFrame(rows, "url string, blocked int"))
+    got = table.select("url", url_score(fit_url_filter(table), F.col("url"), F.col("suffix")).alias("score")).collect()
+    assert len(got) == len(rows) and all((r["score"] >= 0.5) == ("bad" in r["url"]) for r in got if r["url"])
+    none = with_suffix_statistics(table.limit(0))
+    assert none.select(url_score(fit_url_filter(none), F.col("url"), F.col("suffix"))).count() == 0
+
+
+def test_url_filter_on_held_out_suffixes(spark):
+    rnd, rows = random.Random(4), []
+    for i in range(3000):
+        site, spam = rnd.randrange(60), rnd.random() < 0.5  # every site has both kinds
+        words = "-".join(rnd.choices("news sport travel music garden".split(), k=rnd.randrange(1, 5)))
+        path = f"{rnd.getrandbits(40)}?id={rnd.getrandbits(30)}&ref={rnd.randrange(99)}" if spam else f"{words}/{rnd.randrange(2030)}"
+        rows.append((f"https://www.site{site}.test/{path}", int(spam), site < 40))
+    table = with_suffix_statistics(spark.createDataFrame(rows, "url string, truth int, known boolean"))
+    model = fit_url_filter(table.select("url", "suffix", F.when(F.col("known"), F.col("truth")).alias("blocked")), 1000)
+    got = table.where("not known").select("truth", url_score(model, F.col("url"), F.col("suffix")).alias("score")).collect()
+    assert sum((r["score"] >= 0.5) == r["truth"] for r in got) >= 0.97 * len(got)
+
+
+def test_samples_are_chosen_before_they_are_collected(spark):
+    rows = spark.range(0, 400_000, numPartitions=200).withColumn("x", F.lit(1))
+    some = sampled(rows, 1000, "id")
+    assert 850 < some.count() < 1150 and some.intersect(sampled(rows.repartition(3), 1000, "id")).count() == some.count()
+    assert sampled(rows.where("id < 50").union(rows.where("id < 50")), 100, "id").count() == 50

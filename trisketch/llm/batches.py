@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
@@ -39,6 +39,17 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text"))
 
 
+def sampled(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer: those whose keys hash below a limit set from the number of rows.
+
+    Each task picks its own rows, so no more than the sample ever leaves them,
+    and the choice does not depend on how the table is stored.  Rows equal in
+    all columns are returned once.
+    """
+    share = size / max(1, rows.count())
+    return (rows if share >= 1 else rows.where(F.xxhash64(*keys) < int((2 * share - 1) * 2**63))).distinct()
+
+
 def crc_remainder(key: Column, divisor: int) -> Column:
     """``crc32`` of the key written as text, modulo ``divisor``: a split that stays the same everywhere.
 

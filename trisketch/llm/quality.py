@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.batches import texts
+from trisketch.llm.batches import sampled, texts
 from trisketch.llm.boosting import BoostedTrees, fit
 
 MAX_LABELLED = 20_000
-"""Most labelled documents that the classifier learns from."""
+"""About the most labelled documents that the classifier learns from."""
 
 _BLOCK = 1 << 20
 _BYTES = np.arange(256)
@@ -74,15 +74,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
     """Learn quality from ``documents (doc_id, text)`` and ``labels (doc_id, quality)``.
 
     Rows without an id or a 0/1 label are skipped.  Of more than
-    ``max_labelled`` labelled ids, those with the smallest hashes are used, a
-    sample that does not depend on how the tables are stored.
+    ``max_labelled`` labelled ids, about that many are used, a sample that does
+    not depend on how the tables are stored.
     """
-    sample = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-        .select("doc_id", F.col("quality").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(max_labelled)
-    )
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
+    sample = sampled(known.select("doc_id", F.col("quality").cast("int").alias("label")), max_labelled, "doc_id")
     rows = (
         documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         .select("doc_id", "label", statistics_column(F.col("text")).alias("x"))

@@ -20,7 +20,7 @@ from trisketch.llm.mixing import mix_sources, tempered_weights
 from trisketch.llm.quality import fit_quality, quality_score
 from trisketch.llm.simhash import near_duplicates
 from trisketch.llm.substring_dedup import repeated_passages, without_spans
-from trisketch.llm.url_filter import fit_url_filter, host, matching_rule, path
+from trisketch.llm.url_filter import fit_url_filter, host, matching_rule, path, url_score, with_suffix_statistics
 from trisketch.llm.vector_dedup import near_duplicate_vectors
 from trisketch.llm.vector_search import nearest
 from trisketch.sources.tables import read_table
@@ -112,7 +112,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     pages = pages.select("*", matching_rule(F.col("host"), F.col("path"), URL_RULES).alias("rule"))
     by_rule = F.create_map(*[F.lit(x) for pair in URL_RULES.items() for x in pair])[F.col("rule")]
-    model = fit_url_filter(pages.select("url", (by_rule == "block").alias("blocked")))
+    pages = with_suffix_statistics(pages)
+    model = fit_url_filter(pages.select("url", "suffix", (by_rule == "block").alias("blocked")))
     by_wording = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
-    scored = pages.select("*", model.score(F.col("url")).alias("score"))
+    scored = pages.select("*", url_score(model, F.col("url"), F.col("suffix")).alias("score"))
     return scored.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_wording).alias("verdict"), "score")

@@ -1,8 +1,9 @@
 """URL filtering: host and path rules, and boosted trees on the wording of the URL.
 
-The trees see length, depth, digits, entropy and parameters of a URL, and
-statistics of its host's suffix.  Suffixes are hashed into a fixed number of
-slots, so their statistics cover every URL and still have a bounded size.
+The trees see length, depth, digits, entropy and parameters of a URL, and what
+the URLs of its host's suffix look like on average.  They never see which
+suffixes were labelled, so they can't repeat a rule for a whole suffix and judge
+unknown hosts like known ones.
 """
 
 from __future__ import annotations
@@ -10,22 +11,19 @@ from __future__ import annotations
 import string
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.batches import texts
+from trisketch.llm.batches import sampled, texts
 from trisketch.llm.boosting import BoostedTrees, fit
+from trisketch.llm.vectors import matrix
+from trisketch.workspace import stored
 
 MAX_LABELLED = 20_000
-"""Most labelled URLs that the trees learn from; the suffix statistics use all."""
-
-SUFFIX_SLOTS = 4_096
-PRIOR = 10.0
-"""Weight, in URLs, of the overall share of blocked URLs in a suffix's share."""
+"""About the most labelled URLs that the trees learn from; the suffix statistics use all."""
 
 
 def host(url: Column) -> Column:
@@ -49,9 +47,20 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return found
 
 
-def suffix_slot(host: Column) -> Column:
-    """Slot of the last two labels of a host."""
-    return F.pmod(F.xxhash64(F.substring_index(host, ".", -2)), F.lit(SUFFIX_SLOTS)).cast("int")
+def with_suffix_statistics(urls: DataFrame) -> DataFrame:
+    """``urls`` with the column ``suffix``: statistics of all URLs whose hosts end in the same two labels.
+
+    They are the number of URLs, and their mean length, digits, slashes and
+    hyphens.  Only the order of magnitude is given, as powers of two: exact
+    values would name the suffix, and the trees would learn its rule.  URLs without a host share one suffix.  A column
+    already named ``suffix`` is replaced.
+    """
+    name = F.substring_index(host(F.col("url")), ".", -2)
+    url = F.coalesce("url", F.lit(""))
+    counts = [F.length(url), *[F.length(url) - F.length(F.regexp_replace(url, kind, "")) for kind in ("[0-9]", "/", "-")]]
+    suffixes = urls.groupBy(name.alias("_suffix_name")).agg(F.array(*[F.round(F.log2(1 + c)) for c in (F.count("*"), *map(F.avg, counts))]).alias("_suffix"))
+    kept = [F.col(f"`{c}`") for c in urls.columns if c != "suffix"]
+    return urls.join(stored(suffixes, "url_suffixes"), name == F.col("_suffix_name")).select(*kept, F.col("_suffix").alias("suffix"))
 
 
 def wording(url: str) -> list[float]:
@@ -69,40 +78,30 @@ def wording(url: str) -> list[float]:
     ]
 
 
-@dataclass(frozen=True)
-class UrlFilter:
-    """``suffixes`` holds for every slot the logarithm of its number of URLs and its share of blocked ones."""
+def _rows(urls: list[str], suffixes: np.ndarray) -> np.ndarray:
+    return np.hstack([np.array([wording(u) for u in urls]), suffixes])
 
-    trees: BoostedTrees
-    suffixes: np.ndarray
 
-    def score(self, url: Column) -> Column:
-        """Probability that a URL should be blocked; a null URL is scored as the empty one."""
+def url_score(model: BoostedTrees, url: Column, suffix: Column) -> Column:
+    """Probability that a URL should be blocked; a null URL is scored as the empty one."""
 
-        @F.arrow_udf("double")
-        def score(column: pa.Array, slot: pa.Array) -> pa.Array:
-            if not len(column):
-                return pa.array([], pa.float64())
-            rows = np.array([wording(t) for t in texts(column)])
-            return pa.array(self.trees.predict(np.hstack([rows, self.suffixes[slot.to_numpy()]])), pa.float64())
+    @F.arrow_udf("double")
+    def score(column: pa.Array, statistics: pa.Array) -> pa.Array:
+        if not len(column):
+            return pa.array([], pa.float64())
+        return pa.array(model.predict(_rows(list(texts(column)), matrix(statistics))), pa.float64())
 
-        return score(url, suffix_slot(host(url)))
+    return score(url, suffix)
 
 
-def fit_url_filter(urls: DataFrame, max_labelled: int = MAX_LABELLED) -> UrlFilter:
-    """Learn from ``urls (url, blocked)``, where ``blocked`` is null for URLs without a label.
+def fit_url_filter(urls: DataFrame, max_labelled: int = MAX_LABELLED) -> BoostedTrees:
+    """Learn from ``urls (url, suffix, blocked)``, where ``blocked`` is null for URLs without a label.
 
-    Of more than ``max_labelled`` labelled URLs, those with the smallest hashes
-    are used.  Without labels every URL scores 0.5.
+    Of more than ``max_labelled`` labelled URLs, about that many are used,
+    chosen by their hashes.  Without labels every URL scores 0.5.
     """
-    urls = urls.select("url", F.col("blocked").cast("int").alias("blocked"), suffix_slot(host(F.col("url"))).alias("slot"))
-    slots = urls.groupBy("slot").agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.sum("blocked").alias("blocked"))
-    table = np.zeros((3, SUFFIX_SLOTS))
-    for r in slots.collect():  # at most one row for each slot
-        table[:, r["slot"]] = r["n"], r["labelled"], r["blocked"] or 0
-    n, labelled, blocked = table
-    overall = (blocked.sum() + 1) / (labelled.sum() + 2)
-    suffixes = np.stack([np.log1p(n), (blocked + PRIOR * overall) / (labelled + PRIOR)], axis=1)
-    sample = urls.where(F.col("url").isNotNull() & F.col("blocked").isNotNull()).orderBy(F.xxhash64("url"), "url", "blocked").limit(max_labelled).collect()
-    rows = np.array([[*wording(r["url"]), *suffixes[r["slot"]]] for r in sample])
-    return UrlFilter(fit(rows, np.array([r["blocked"] for r in sample])), suffixes)
+    labelled = urls.where(F.col("url").isNotNull() & F.col("blocked").isNotNull()).select("url", "suffix", F.col("blocked").cast("int").alias("blocked"))
+    rows = sorted(sampled(labelled, max_labelled, "url").collect())
+    if not rows:
+        return fit(np.zeros((0, 0)), np.zeros(0))
+    return fit(_rows([r["url"] for r in rows], np.array([r["suffix"] for r in rows])), np.array([r["blocked"] for r in rows]))

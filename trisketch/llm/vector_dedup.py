@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.llm.batches import sampled
 from trisketch.llm.components import forest
 from trisketch.llm.vectors import check_lengths, matrix, usable
 from trisketch.operators.components import components
@@ -28,7 +29,7 @@ RECALL = 0.99
 """Share of neighbours at the threshold that a vector's cells should hold."""
 
 SAMPLE = 10_000
-"""Vectors that the codebooks are fitted on."""
+"""About how many vectors the codebooks are fitted on."""
 
 MAX_CODES = 1_024
 """Most codes of a half; the grid has the square of it."""
@@ -205,7 +206,7 @@ def near_duplicate_vectors(
     if not total:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"),
                           F.col("vec_id").isNotNull().alias("kept"))
-    rows = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
+    rows = sampled(good, sample, "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").collect()
     codes = min(MAX_CODES, max(2, math.isqrt(total // PER_CELL)))
     index = MultiIndex.fit(_unit(pa.array([r["vector"] for r in rows])), codes, similarity, recall)
 
