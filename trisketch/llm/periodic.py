@@ -159,7 +159,9 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
     kind = keyed.schema["key"].dataType.simpleString()
     cut = keyed.mapInArrow(
         _cut, f"key {kind}, octave long, start long, borders array<long>, words binary")
-    found = cut.repartition("key", "octave", "start").mapInArrow(_solve, f"key {kind}, period long, low long, high long")
+    spark = documents.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))  # stated, as tiles are small but take long
+    found = cut.repartition(tasks, "key", "octave", "start").mapInArrow(_solve, f"key {kind}, period long, low long, high long")
     order = Window.partitionBy("key", "period").orderBy("low", "high")
     so_far = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
     stretches = stored(found, "run_pieces").withColumn("new", F.coalesce(F.col("low") > so_far, F.lit(False)).cast("int"))
