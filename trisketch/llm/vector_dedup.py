@@ -1,10 +1,13 @@
 """Near-duplicate embeddings by an inverted multi-index.
 
 The two halves of a vector have codebooks of their own, whose product is a fine
-grid of cells.  Every vector lives in the cell of its nearest codes.  It also
-visits other cells in the order of a multi-sequence traversal, nearest first,
-until they hold the wanted share of the places where a neighbour at the
-threshold can lie.  Vectors that meet in a cell are compared exactly, in tiles.
+grid of cells.  Every vector lives in the cell of its nearest codes.  A
+multi-sequence traversal then visits other cells, nearest first, until they hold
+the wanted share of the places where a neighbour at the threshold can lie.
+Vectors that meet in a cell are compared exactly, in tiles.
+
+Copies of vectors make up most of the work, so few are sent: equal vectors
+travel as one, cells are large, and of two cells only one sends to the other.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.batches import sampled
@@ -34,14 +37,11 @@ SAMPLE = 10_000
 MAX_CODES = 1_024
 """Most codes of a half; the grid has the square of it."""
 
-FEW_CODES = 3
-"""Codes of a half up to which every vector visits all cells."""
-
-PER_CELL = 64
+PER_CELL = 1_024
 """Mean number of vectors in a cell that the number of codes aims at."""
 
-TILE = 1_024
-"""Expected number of vectors that one part of a cell holds."""
+TILE = 8_192
+"""Most vectors that one part of a cell is expected to hold, visitors included."""
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,6 @@ class MultiIndex:
         sample gets a neighbour in the direction in which two others differ.
         The vectors measured with are kept out of the codebooks if there are
         enough of them, as codes lie nearer to the vectors they were fitted on.
-        With up to ``FEW_CODES`` codes there is little to measure with, and all
-        cells are visited.
         """
         half = sample.shape[1] // 2
         held_out = len(sample) // 5 if len(sample) >= 5 * codes else 0
@@ -85,8 +83,6 @@ class MultiIndex:
             own = np.diag(products)
             spreads.append(2 * np.sqrt(np.maximum(own[:, None] + own - 2 * products, 1e-24)))
         index = MultiIndex(tuple(books), tuple(spreads), math.inf)
-        if codes <= FEW_CODES:
-            return index
         tried = tried[np.sort(np.unique(tried, axis=0, return_index=True)[1])]  # repeats differ in no direction
         return replace(index, reach=float(np.quantile(index._crossed(tried, similarity), recall, method="higher")))
 
@@ -113,7 +109,11 @@ class MultiIndex:
         return (away - away[np.arange(len(part)), own][:, None]) / self.spreads[half][own]
 
     def cells(self, vectors: np.ndarray) -> list[list[int]]:
-        """The cells that each unit vector visits, its own first, by growing distance to their borders."""
+        """The cells that each unit vector is sent to: its own, then those within reach that its own one sends to.
+
+        Neighbours in two cells need to meet in one of them only, so each pair
+        of cells has one sender.  Parity decides, so that no cell gets all.
+        """
         half = vectors.shape[1] // 2
         found = []
         for start in range(0, len(vectors), 64):
@@ -127,7 +127,9 @@ class MultiIndex:
                     away, i, j = heappop(queue)
                     if away > self.reach:
                         break
-                    visited.append(int(codes_a[i]) * len(self.books[1]) + int(codes_b[j]))
+                    cell = int(codes_a[i]) * len(self.books[1]) + int(codes_b[j])
+                    if not visited or (cell < visited[0]) == ((cell + visited[0]) % 2 == 0):
+                        visited.append(cell)
                     if j + 1 < len(codes_b):
                         heappush(queue, (math.hypot(away_a[i], away_b[j + 1]), i, j + 1))
                     if j == 0 and i + 1 < len(codes_a):
@@ -142,59 +144,81 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _meet(similarity: float):
-    def meet(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        """Links between a part of a cell's visitors and a part of its residents.
+def _links(similarity: float):
+    def links(rows: pa.Table) -> pa.Table:
+        """Links between two parts of a cell, or within one; visitors are only compared with vectors that live there.
 
-        ``n`` adds to the links of ``id``: a visitor counts all residents it is
-        linked with; a resident counts the visitors whose own cell it does not
-        visit, as only those don't count here what they'd count there.  Rows
-        with ``b`` hold a spanning forest of the links.
+        ``n`` adds to the links of ``id``.  Rows with another ``b`` hold a
+        spanning forest of the links.
         """
-        empty = pa.table({"id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        if not visitors.num_rows or not residents.num_rows:
-            return empty
-        a, b = visitors.column("vec_id").to_numpy(), residents.column("vec_id").to_numpy()
-        x, y = _unit(visitors.column("vector")), _unit(residents.column("vector"))
-        homes, home_at = np.unique(visitors.column("home").to_numpy(), return_inverse=True)
-        cells = residents.column("cells").combine_chunks()
-        owner = np.repeat(np.arange(len(b)), cells.value_lengths().to_numpy())
-        visited = cells.flatten().to_numpy()
-        known = np.zeros((len(homes), len(b)), dtype=bool)
-        at = np.minimum(np.searchsorted(homes, visited), len(homes) - 1)
-        known[at[homes[at] == visited], owner[homes[at] == visited]] = True
-        count_a, count_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+        ids, copies, part = (rows.column(c).to_numpy() for c in ("vec_id", "copies", "part"))
+        lives = rows.column("lives").to_numpy(zero_copy_only=False)
+        exact = _unit(rows.column("vector"))
+        rough, margin = exact.astype(np.float32), exact.shape[1] * 2.0**-23
+        low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
+        if low == high:
+            meetings = [(lives, lives), (~lives, lives)]
+        else:
+            meetings = [(part == low, lives & (part == high)), (~lives & (part == high), lives & (part == low))]
+        n = np.zeros(len(ids))
         left = right = np.zeros(0, dtype=np.int64)
-        for start in range(0, len(a), 256):
-            rows = slice(start, start + 256)
-            linked = (x[rows] @ y.T >= similarity) & (a[rows, None] != b[None, :])
-            if linked.any():
-                count_a[rows] += linked.sum(axis=1)
-                count_b += (linked & ~known[home_at[rows]]).sum(axis=0)
+        for a, b in meetings:
+            a, b = np.flatnonzero(a), np.flatnonzero(b)
+            rough_b, exact_b = rough[b], exact[b]
+            for start in range(0, len(a) if len(b) else 0, 256):
+                at = a[start : start + 256]
+                cosine = rough[at] @ rough_b.T
+                linked = cosine >= similarity
+                unsure = (np.abs(cosine - similarity) <= margin).any(axis=1)
+                linked[unsure] = exact[at[unsure]] @ exact_b.T >= similarity
+                if low == high and lives[at[0]]:
+                    linked &= at[:, None] < b  # each pair once
                 i, j = np.nonzero(linked)
-                left, right = forest(np.append(left, a[rows][i]), np.append(right, b[j]))
-        ids, n = np.concatenate([a, b]), np.concatenate([count_a, count_b])
-        none = np.zeros(len(left), dtype=np.int64)
+                if len(i):
+                    i, j = at[i], b[j]
+                    n += np.bincount(i, copies[j], len(n)) + np.bincount(j, copies[i], len(n))
+                    left, right = forest(np.append(left, ids[i]), np.append(right, ids[j]))
+        some = n > 0
         return pa.table({
-            "id": np.concatenate([ids[n > 0], left]), "n": np.concatenate([n[n > 0], none]),
-            "b": pa.array(np.concatenate([ids[n > 0], right]), pa.int64()),
+            "id": np.concatenate([ids[some], left]), "b": np.concatenate([ids[some], right]),
+            "n": np.concatenate([n[some].astype(np.int64), np.zeros(len(left), dtype=np.int64)]),
         })
 
-    return meet
+    return links
+
+
+def _hashes(vector: str) -> Column:
+    return F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
+
+
+def _repeated(good: DataFrame) -> DataFrame:
+    """``(vec_id, hashes, first, copies)`` for the ids that have several rows or share their vector with other ids.
+
+    ``first`` is the smallest id with the same vector and ``copies`` their number.
+    """
+    one = good.select("vec_id", _hashes("vector").alias("hashes")).groupBy("vec_id").agg(
+        F.min("hashes").alias("hashes"), F.count("*").alias("rows"))
+    groups = one.groupBy("hashes").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    groups = stored(groups.where(F.col("copies") > 1), "equal_vectors")
+    known = one.join(groups, "hashes", "left").where((F.col("rows") > 1) | F.col("first").isNotNull())
+    return stored(known.select(
+        "vec_id", "hashes", F.coalesce("first", "vec_id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies")),
+        "repeated_vectors")
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, sample: int = SAMPLE, tile: int = TILE
+    vectors: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, sample: int = SAMPLE, tile: int = TILE,
+    per_cell: int = PER_CELL,
 ) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for each id of ``vectors (vec_id, embedding)``.
+    """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors (vec_id, embedding)``.
 
     Two vectors are linked if their cosine is ``similarity`` or more and they
-    meet in the index.  ``n_links`` counts the others that a vector is linked
+    meet in the index.  ``n_links`` counts the other ids that a vector is linked
     with, ``component_id`` is the smallest id that links lead to, and ``kept``
     marks the vector with that id.  Vectors that are null, empty, all zero or
     hold null or non-finite components are linked with nothing.  Rows that
-    share an id are never linked with each other, and all of them are returned;
-    so are rows without an id, with no links and a null component.
+    share an id get the same result; if their vectors differ, one of them, chosen
+    by hash, stands for the id.  Rows without an id have no links and a null component.
     """
     spark = vectors.sparkSession
     good = vectors.where(
@@ -206,33 +230,36 @@ def near_duplicate_vectors(
     if not total:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"),
                           F.col("vec_id").isNotNull().alias("kept"))
+    repeated = _repeated(good)
+    leaders = good.join(repeated.where(F.col("vec_id") == F.col("first")), "vec_id").where(_hashes("vector") == F.col("hashes"))
+    compared = good.join(repeated, "vec_id", "left_anti").select("*", F.lit(1).cast("long").alias("copies")).union(
+        leaders.select("vec_id", "vector", "copies").dropDuplicates(["vec_id"]))
+
     rows = sampled(good, sample, "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").collect()
-    codes = min(MAX_CODES, max(2, math.isqrt(total // PER_CELL)))
+    codes = min(MAX_CODES, max(1, math.isqrt(total // per_cell)))
     index = MultiIndex.fit(_unit(pa.array([r["vector"] for r in rows])), codes, similarity, recall)
 
     @F.arrow_udf("array<long>")
     def visits(column: pa.Array) -> pa.Array:
         return pa.array(index.cells(_unit(column)) if len(column) else [], pa.list_(pa.int64()))
 
-    placed = stored(good.select("*", visits(F.col("vector")).alias("cells")).select("*", F.col("cells")[0].alias("home")), "vector_cells")
-    # Cells with many vectors are cut into parts, and every part of the visitors meets every part of the residents.
-    sizes = placed.groupBy("home").count().where(F.col("count") > tile).select(
-        F.col("home").alias("cell"), F.ceil(F.col("count") / tile).cast("long").alias("parts"))
-    sizes = stored(sizes, "large_cells")
-    part = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1)))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
-    residents = placed.withColumn("cell", F.col("home")).join(sizes, "cell", "left").select(
-        "vec_id", "vector", "cells", "cell", part.alias("right"), others.alias("left"))
-    visitors = placed.select("vec_id", "vector", "home", F.explode("cells").alias("cell")).join(sizes, "cell", "left").select(
-        *[F.col(c).alias(c) for c in ("vec_id", "vector", "home", "cell")], part.alias("left"), others.alias("right"))
-    key = ["cell", "left", "right"]
-    found = stored(
-        visitors.groupBy(*key).cogroup(residents.groupBy(*key)).applyInArrow(_meet(similarity), "id long, n long, b long"),
-        "vector_links")
-    counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
+    # The cells are found twice, once to count and once to send, as storing them with the vectors would take more disk.
+    sent = compared.select("*", F.posexplode(visits(F.col("vector"))).alias("place", "cell"))
+    # Cells that get many vectors are cut into parts, and every two parts meet.
+    sizes = stored(sent.groupBy("cell").count().where(F.col("count") > tile).select(
+        "cell", F.ceil(F.col("count") / tile).cast("long").alias("parts")), "large_cells")
+    parts = F.coalesce("parts", F.lit(1))
+    tiles = sent.join(sizes, "cell", "left").select(
+        "cell", "vec_id", "vector", "copies", (F.col("place") == 0).alias("lives"),
+        F.pmod(F.xxhash64("vec_id"), parts).alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"),
+    ).select("*", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).drop("other")
+    found = stored(tiles.groupBy("cell", "low", "high").applyInArrow(_links(similarity), "id long, b long, n long"), "vector_links")
+    counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     classes = components(found.where(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b"))
-    linked = stored(counts.join(classes, "id", "left"), "vector_classes").withColumnRenamed("id", "vec_id")
-    component = F.coalesce("component", F.col("vec_id").cast("long"))
-    return ids.join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+    linked = stored(counts.join(classes, "id", "left"), "vector_classes").withColumnRenamed("id", "first")
+    led = ids.join(repeated.select("vec_id", "first", "copies"), "vec_id", "left").select(
+        "vec_id", F.coalesce("first", F.col("vec_id").cast("long")).alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"))
+    component = F.coalesce("component", "first")
+    return led.join(linked, "first", "left").select(
+        "vec_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"))
