@@ -2,7 +2,9 @@
 
 import random
 
-from corpus_pipeline import keep_known_languages, keep_one_of_similar
+import numpy as np
+
+from corpus_pipeline import STAGES, drop_boilerplate, keep_known_languages, keep_one_of_similar, mix, run
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -26,3 +28,36 @@ def test_one_row_of_each_similar_group_is_kept(spark):
     docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], SCHEMA)
     got = [(r["doc_id"], r["text"]) for r in keep_one_of_similar(spark, docs, "").collect()]
     assert len(got) == 4 and set(got) == {(3, a), (None, b), (5, c), (5, d)}
+
+
+def _prose(rnd, words=60):
+    return " ".join(rnd.choices("the river and that old house with this garden from which they have seen most".split(), k=words))
+
+
+def test_shared_lines_go_and_lengths_follow(spark):
+    rows = [(i, f"own text {i}\nsubscribe now", "en", f"site{i}", 0) for i in range(12)] + [(50, "subscribe now", "en", "site0", 0), (51, None, "en", "s", 0)]
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in drop_boilerplate(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert got == {0: ("own text 0\nsubscribe now", 24), **{i: (f"own text {i}", len(f"own text {i}")) for i in range(1, 12)}}
+
+
+def test_columns_named_like_helpers_pass_every_stage(spark):
+    rnd = random.Random(3)
+    names = ["_found", "_row", "_mix_key", "_mix_copy", "copy", "lines", "kept"]
+    rows = [(i, _prose(rnd), "en", "s", 9, *range(len(names))) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {n} int" for n in names))
+    for stage in (keep_known_languages, drop_boilerplate, keep_one_of_similar, mix):
+        docs = stage(spark, docs, "")
+        assert docs.columns[5:] == names
+    assert {tuple(r)[5:] for r in docs.collect()} == {tuple(range(len(names)))}
+
+
+def test_all_stages_from_documents_to_tokens(spark, tokenizers, tmp_path):
+    rnd = random.Random(4)
+    texts = {i: _prose(rnd) for i in range(80)} | {100: None, 101: "", 102: "12 34"}
+    rows = [(i, text, "en" if i % 3 else None, "s", 0) for i, text in texts.items()] + [(200 + i, texts[7], "en", "s", 0) for i in range(40)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = run(spark, str(tmp_path)).collect()
+    assert len(STAGES) == 5 and 30 < len(got) < 130 and {r["doc_id"] for r in got} <= set(range(80))
+    for r in got:
+        assert r["n_tokens"] == len(np.frombuffer(r["tokens"], dtype="<u4")) > 0 and r["lang"] == "en"
+        assert r["decoded"].replace(" ", "").replace("</w>", "") == texts[r["doc_id"]].replace(" ", "")

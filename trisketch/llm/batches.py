@@ -34,6 +34,14 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").split()
 
 
+def unused(name: str, table: DataFrame) -> str:
+    """``name``, with underscores added until ``table`` has no such column."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_key(doc_id: Column, text: Column) -> Column:
     """A key for rows whose ids may be repeated or missing: only rows that are equal in id and text share one."""
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text"))

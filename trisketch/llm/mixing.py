@@ -13,8 +13,9 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from trisketch.workspace import stored
 
+from trisketch.llm.batches import unused
+from trisketch.workspace import stored
 
 LARGEST_MEAN = 64
 """Larger means are drawn as sums of this many at most, where the distribution can be computed safely."""
@@ -69,15 +70,15 @@ def mix_sources(
 
     Sources without a positive weight are left out.  A null source is a source
     like any other.  ``copy`` names an added column that numbers a document's
-    copies from 1.  Rows equal in id and text get the same number of copies.
+    copies from 1, in place of a column of that name.  Rows equal in id and text
+    get the same number of copies.
     """
     rates = stored(repetition_rates(documents, weights, total, source), "source_rates").alias("r")
     drawn = documents.alias("d").join(rates, F.col(f"d.{source}").eqNullSafe(F.col("r.source")))
     key = [F.lit(seed), F.col("d.doc_id"), F.xxhash64("d.text")]
-    copies = drawn.select(
-        "d.*", F.xxhash64(*key).alias("_mix_key"), poisson(F.col("r.rate"), *key).alias("_mix_copies"),
-    ).where(F.col("_mix_copies") > 0).select("*", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("_mix_copy"))
-    place = F.xxhash64("_mix_key", "_mix_copy")
-    mixed = copies.withColumn("_mix_place", place).repartition("_mix_place").sortWithinPartitions("_mix_place")
-    named = [F.col("_mix_copy").alias(copy)] if copy else []
+    hashed, times, number, place = (unused(c, documents) for c in ("_mix_key", "_mix_copies", "_mix_copy", "_mix_place"))
+    copies = drawn.select("d.*", F.xxhash64(*key).alias(hashed), poisson(F.col("r.rate"), *key).alias(times)).where(
+        F.col(times) > 0).select("*", F.explode(F.sequence(F.lit(1), F.col(times))).alias(number))
+    mixed = copies.withColumn(place, F.xxhash64(hashed, number)).repartition(place).sortWithinPartitions(place)
+    named = [F.col(number).alias(copy)] if copy else []
     return mixed.select(*[F.col(f"`{c}`") for c in documents.columns if c != copy], *named)
