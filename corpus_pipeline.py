@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.batches import bound_batches
+from trisketch.llm.batches import bound_batches, unused
 from trisketch.llm.language import UNDETERMINED, fit_languages
 from trisketch.llm.line_dedup import remove_boilerplate
 from trisketch.llm.mixing import mix_sources, tempered_weights
@@ -36,9 +36,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.lit(False))
     least = F.create_map(*[F.lit(x) for lang, share in zip(model.languages, model.typical) for x in (lang, max(CHANCE, LEAST_KNOWN * share))])
-    found = docs.select("*", model.column(F.col("text")).alias("_found"))
-    known = found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least[F.col("_found.lang")]))
-    return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
+    # A filter on the model's column would run the model twice, in two Python workers a task; a generator runs it once.
+    found, known = unused("_found", docs), lambda f: (f["lang"] != UNDETERMINED) & (f["score"] >= least[f["lang"]])
+    kept = docs.select("*", F.explode(F.filter(F.array(model.column(F.col("text"))), known)).alias(found))
+    return kept.withColumn("lang", F.coalesce("lang", f"{found}.lang")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +54,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows are told apart by a number of their own, as ids may be repeated or missing.
     """
     bound_batches(spark)
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    found = stored(found.join(rows.select("_row", "doc_id"), "_row"), "similar_rows")
-    order = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row")
-    groups = found.groupBy("component_id").agg(F.min(order)["_row"].alias("_kept"), F.count("*").alias("n")).where("n > 1")
-    others = found.join(stored(groups, "similar_groups"), "component_id").where(F.col("_row") != F.col("_kept")).select("_row")
-    return rows.join(stored(others, "similar_documents"), "_row", "left_anti").select(*docs.columns)
+    row = unused("_row", docs)
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    found = stored(found.join(rows.select(row, "doc_id"), row), "similar_rows")
+    order = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", row)
+    groups = found.groupBy("component_id").agg(F.min(order)[row].alias("kept"), F.count("*").alias("n")).where("n > 1")
+    others = found.join(stored(groups, "similar_groups"), "component_id").where(F.col(row) != F.col("kept")).select(row)
+    return rows.join(stored(others, "similar_documents"), row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
