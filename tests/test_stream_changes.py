@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import SketchSpec
 from trisketch.functions.parsing import parse_edge_line, parse_item_line
 from trisketch.operators import frequency as fq
+from trisketch.operators.bursts import bursts
 from trisketch.plans import frequency
 from trisketch.sources.tables import ITEM_EVENTS_SCHEMA
 from trisketch.streaming import jobs
@@ -44,6 +45,48 @@ def test_heavy_hitter_episodes(spark, data_root):
     assert {(r.item, r.start_at.to_pydatetime(), r.n_windows, r.freq, r.peak_freq) for r in got.itertuples()} == want
 
 
+def plain_bursts(rows, pause, least):
+    """Bursts of ``(key, second)`` rows by a walk through the sorted seconds."""
+    times = defaultdict(list)
+    for key, second in rows:
+        times[key].append(second)
+    found = set()
+    for key, seconds in times.items():
+        burst = []
+        for second in [*sorted(seconds), float("inf")]:
+            if burst and second - burst[-1] > pause:
+                if len(burst) >= least:
+                    found.add((*key, burst[0], burst[-1], len(burst), max(Counter(burst).values())))
+                burst = []
+            burst.append(second)
+    return found
+
+
+def burst_rows(found):
+    return [tuple(r) for r in found.select(
+        "feed", "item", F.unix_seconds("start_at"), F.unix_seconds("end_at"), "freq", "peak_freq").collect()]
+
+
+@pytest.mark.parametrize("pause, least", [(60, 5), (600, 3)])
+def test_feed_item_bursts(spark, data_root, pause, least):
+    rows = pd.read_parquet(f"{data_root}/sf0.001/item_events.parquet").drop_duplicates("event_id")
+    rows = rows[rows.item.notna()]
+    seconds = (rows.received_at.dt.tz_localize(None) - pd.Timestamp(0)) // pd.Timedelta("1s")
+    want = plain_bursts([((feed, int(item)), s) for feed, item, s in zip(rows.feed, rows.item, seconds)], pause, least)
+    got = burst_rows(jobs.feed_item_bursts(spark, f"{data_root}/sf0.001", pause, least))
+    assert len(got) == len(set(got)) > 0 and set(got) == want
+
+
+def test_bursts_of_odd_events(spark):
+    rows = [("a", 1, 10), ("a", 1, 15), ("a", 1, 15), ("a", 1, 21), ("a", 2, 12), (None, 1, 11), (None, 1, 12), ("a", 1, None)]
+    events = spark.createDataFrame(rows, "feed string, item long, s long").withColumn("received_at", F.timestamp_seconds("s"))
+    assert set(burst_rows(bursts(events, 5, 2))) == {("a", 1, 10, 15, 3, 2), (None, 1, 11, 12, 2, 1)}
+    assert set(burst_rows(bursts(events, 0, 2))) == {("a", 1, 15, 15, 2, 2)}
+    assert bursts(events.limit(0), 5, 1).count() == 0
+    with pytest.raises(ValueError):
+        bursts(events, -1, 1)
+
+
 def test_hourly_change_items(spark, data_root):
     rows = events(data_root)
     hours = defaultdict(Counter)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import SketchSpec
 from trisketch.operators import frequency as fq
+from trisketch.operators.bursts import bursts
 from trisketch.plans.frequency import LEFT, RIGHT, SKETCH_WIDTH, TOP_K, decoded_items
 from trisketch.sources.items import parse_item_lines
 from trisketch.sources.tables import ITEM_EVENTS_SCHEMA, ITEM_LINES_SCHEMA, read_table, table_path
@@ -101,6 +102,13 @@ def streaming_f2(spark: SparkSession, folder: str) -> DataFrame:
     return running.read_f2(spark, out, SketchSpec.standard(SKETCH_WIDTH))
 
 
+def _event_log(events: DataFrame, out: str, schema: str) -> DataFrame:
+    """The rows of an event stream, written to a log and read back without redeliveries."""
+    _run(events.writeStream.outputMode("append").foreachBatch(EpochLogSink(f"{out}/events"))
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    return read_epoch_log(events.sparkSession, f"{out}/events", schema).dropDuplicates(["event_id"])
+
+
 def heavy_hitter_episodes(spark: SparkSession, folder: str, share: int = 1, minutes: int = 5) -> DataFrame:
     """Spells of successive windows in which an item makes up ``share`` percent or more of the in-range rows.
 
@@ -111,9 +119,7 @@ def heavy_hitter_episodes(spark: SparkSession, folder: str, share: int = 1, minu
     length = F.expr(f"interval {minutes} minutes")
     events = item_event_stream(spark, folder).where(F.col("item").between(LEFT, RIGHT))
     rows = events.select("event_id", "item", F.window("received_at", f"{minutes} minutes")["start"].alias("start_at"))
-    _run(rows.writeStream.outputMode("append").foreachBatch(EpochLogSink(f"{out}/events"))
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    log = read_epoch_log(spark, f"{out}/events", "event_id bigint, item bigint, start_at timestamp").dropDuplicates(["event_id"])
+    log = _event_log(rows, out, "event_id bigint, item bigint, start_at timestamp")
     per_item = log.groupBy("start_at", "item").agg(F.count("*").alias("freq"))
     totals = per_item.groupBy("start_at").agg(F.sum("freq").alias("total"))
     heavy = per_item.join(totals, "start_at").where(F.col("freq") * 100 >= F.col("total") * share)
@@ -126,6 +132,17 @@ def heavy_hitter_episodes(spark: SparkSession, folder: str, share: int = 1, minu
     ).drop("run")
 
 
+def feed_item_bursts(spark: SparkSession, folder: str, pause: int = 30, least: int = 20) -> DataFrame:
+    """Per feed, the bursts in which an item arrives ``least`` times or more, never more than ``pause`` seconds apart.
+
+    They show feeds that repeat themselves and sudden interest in an item.  Late
+    rows join the burst of their own time, as bursts are found in the log.
+    """
+    events = item_event_stream(spark, folder).select("event_id", "feed", "item", "received_at")
+    log = _event_log(events, run_dir(spark, "feed_item_bursts"), "event_id bigint, feed string, item bigint, received_at timestamp")
+    return bursts(log, pause, least)
+
+
 def heavy_items_any_id(spark: SparkSession, folder: str, share: float = 0.0045) -> DataFrame:
     """Items that make up a ``share`` of the whole stream, sought among all 64-bit integers."""
     out = run_dir(spark, "heavy_items_any_id")
