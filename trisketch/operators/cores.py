@@ -12,7 +12,7 @@ from trisketch.workspace import stored
 
 
 SWEEPS = 6
-"""How often all core numbers are improved before they are written and compared."""
+"""How often all core numbers are improved before only those near a change are."""
 
 
 def _h_index(levels: Column) -> Column:
@@ -22,25 +22,39 @@ def _h_index(levels: Column) -> Column:
         (s["seen"] + x["n"]).alias("seen"), F.greatest(s["k"], F.least(-x["level"], s["seen"] + x["n"])).alias("k")))["k"]
 
 
+def _improved(ends: DataFrame, cores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, id, core)`` for each id in ``ends``: the greatest ``k`` for which ``k`` neighbours have ``k`` or more."""
+    near = ends.join(cores.select(*keys, F.col("id").alias("nbr"), (-F.col("core")).alias("level")), [*keys, "nbr"])
+    levels = near.groupBy(*keys, "id", "level").agg(F.count("*").alias("n")).groupBy(*keys, "id").agg(
+        F.array_sort(F.collect_list(F.struct("level", "n"))).alias("levels"))
+    return levels.select(*keys, "id", _h_index(F.col("levels")).alias("core"))
+
+
 def core_numbers(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
     """``(*keys, id, core)`` for every vertex of a canonical graph.
 
     Every vertex starts with its degree and takes the greatest ``k`` for which
     ``k`` of its neighbours have ``k`` or more, until no vertex changes.  A hub's
-    neighbours are counted by level first, so its row stays short.
+    neighbours are counted by level first, so its row stays short.  After a few
+    sweeps over the whole graph, only vertices that lost a neighbour of their
+    own level are looked at again.
     """
     ends = stored(vertex_ends(edges, keys), "graph_ends")
-    cores = stored(vertex_degrees(edges, keys).withColumnRenamed("degree", "core"), "core_numbers")
-    before = None
-    while (total := cores.agg(F.sum("core")).first()[0]) != before:
-        before = total
-        for _ in range(SWEEPS):
-            near = ends.join(cores.select(*keys, F.col("id").alias("nbr"), (-F.col("core")).alias("level")), [*keys, "nbr"])
-            levels = near.groupBy(*keys, "id", "level").agg(F.count("*").alias("n")).groupBy(*keys, "id").agg(
-                F.array_sort(F.collect_list(F.struct("level", "n"))).alias("levels"))
-            cores = levels.select(*keys, "id", _h_index(F.col("levels")).alias("core"))
-        cores = stored(cores, "core_numbers")
-    return cores
+    cores = vertex_degrees(edges, keys).withColumnRenamed("degree", "core")
+    for _ in range(SWEEPS):
+        cores = _improved(ends, cores, keys)
+    cores, near = stored(cores, "core_numbers"), ends
+    while True:
+        before = cores.withColumnRenamed("core", "before")
+        fallen = stored(_improved(near, cores, keys).join(before, [*keys, "id"]).where("core < before").drop("before"), "fallen_cores")
+        if fallen.isEmpty():
+            return cores
+        cores = stored(
+            cores.join(fallen.withColumnRenamed("core", "now"), [*keys, "id"], "left")
+            .select(*keys, "id", F.coalesce("now", "core").alias("core")), "core_numbers")
+        lowest = ends.join(fallen, [*keys, "id"]).groupBy(*keys, F.col("nbr").alias("id")).agg(F.min("core").alias("lowest"))
+        beside = cores.join(lowest, [*keys, "id"]).where("lowest < core").select(*keys, "id")
+        near = ends.join(beside, [*keys, "id"], "left_semi")
 
 
 def thinned(edges: DataFrame, degree: int, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
