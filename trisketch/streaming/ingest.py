@@ -15,7 +15,7 @@ Protocol, one ``foreachBatch`` per micro-batch:
    any partial write of an earlier attempt of that epoch.  One table carries
    the rows and in-range rows per second and the histogram.  A restart replays
    uncommitted epochs with the same rows, so no batch is lost or counted
-   twice.
+   twice.  The deltas of finished epochs are merged from time to time.
 2. Derive the ledger from all deltas: rows per second and, by a two-level
    prefix sum, the rows before each second.  Admission follows.
 3. Once the newest receive time is more than the allowed lateness past the
@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import SketchSpec
 from trisketch.operators import frequency as fq
 from trisketch.sources.items import batch_second
-from trisketch.streaming.sinks import read_epoch_log, run_until_done
+from trisketch.streaming.sinks import MergedLog, run_until_done
 
 PREFIX_BLOCK_SECONDS = 3600
 """Seconds per block of the two-level prefix sum over the ledger."""
@@ -68,6 +68,10 @@ def rows_before(per_second: DataFrame, value: str = "n_rows", block_seconds: int
     )
 
 
+def _merged_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("batch_start", "item").agg(F.sum("freq").alias("freq"), F.max("newest").alias("newest"))
+
+
 @dataclass
 class ThresholdIngest:
     """Ingestion state under ``out`` for one stream of ``(received_at, item)`` rows.
@@ -93,33 +97,32 @@ class ThresholdIngest:
     rows_seen: int = field(default=0, init=False)
     newest: dt.datetime | None = field(default=None, init=False)
     crossing: dt.datetime | None = field(default=None, init=False)
+    log: MergedLog = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         fq.check_range(self.left, self.right)
         if self.threshold < 0:
             raise ValueError("the threshold must not be negative")
+        self.log = MergedLog(self.deltas, "batch_start timestamp, item bigint, freq bigint, newest timestamp", _merged_deltas)
 
     @property
     def deltas(self) -> str:
-        """Folder of the per-epoch deltas ``(batch_start, item, freq, newest)``."""
+        """Folder of the deltas ``(batch_start, item, freq, newest)``, to be read through ``log``."""
         return f"{self.out}/deltas"
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Write this micro-batch's delta, then check whether the admitted set is settled."""
         spark = batch.sparkSession
         item = F.col("item")
-        path = f"{self.deltas}/epoch={epoch_id}"
-        batch.groupBy(
+        self.log(batch.groupBy(
             batch_second().alias("batch_start"),
             F.when(item.between(self.left, self.right), item).alias("item"),
-        ).agg(
-            F.count("*").alias("freq"), F.max("received_at").alias("newest"),
-        ).write.mode("overwrite").parquet(path)
+        ).agg(F.count("*").alias("freq"), F.max("received_at").alias("newest")), epoch_id)
         if self.quarantine_bad:
             batch.where(~F.col("good")).drop("batch_start", "good", "item") \
                 .write.mode("overwrite").parquet(f"{self.out}/quarantine/epoch={epoch_id}")
         if self.lateness is not None:
-            seen = spark.read.parquet(path).agg(F.sum("freq").alias("n"), F.max("newest").alias("t")).first()
+            seen = spark.read.parquet(f"{self.deltas}/epoch={epoch_id}").agg(F.sum("freq").alias("n"), F.max("newest").alias("t")).first()
             self._observe(seen["n"] or 0, seen["t"])
             self.settled = self._is_settled(spark)
         self.epochs += 1
@@ -132,8 +135,7 @@ class ThresholdIngest:
     def _resume_totals(self, spark: SparkSession) -> None:
         """Rows seen and newest receive time of the epochs already written, after a restart."""
         self.rows_seen, self.newest, self.crossing = 0, None, None
-        done = read_epoch_log(spark, self.deltas, "batch_start timestamp, item bigint, freq bigint, newest timestamp")
-        row = done.agg(F.sum("freq").alias("n"), F.max("newest").alias("t")).first()
+        row = self.log.read(spark).agg(F.sum("freq").alias("n"), F.max("newest").alias("t")).first()
         self._observe(row["n"] or 0, row["t"])
 
     def _is_settled(self, spark: SparkSession) -> bool:
@@ -150,8 +152,7 @@ class ThresholdIngest:
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """Per second seen so far: ``batch_start, n_rows, n_in_range, rows_before, admitted``."""
-        deltas = spark.read.parquet(self.deltas)
-        per = deltas.groupBy("batch_start").agg(
+        per = self.log.read(spark).groupBy("batch_start").agg(
             F.sum("freq").cast("bigint").alias("n_rows"),
             F.coalesce(F.sum(F.when(F.col("item").isNotNull(), F.col("freq"))), F.lit(0)).cast("bigint").alias("n_in_range"),
         )
@@ -192,7 +193,7 @@ class ThresholdIngest:
         ledger = spark.read.parquet(f"{self.out}/ledger")
         admitted = ledger.where("admitted").select("batch_start")
         hist = (
-            spark.read.parquet(self.deltas)
+            self.log.read(spark)
             .where(F.col("item").isNotNull())
             .join(admitted, "batch_start", "left_semi")
             .groupBy("item")

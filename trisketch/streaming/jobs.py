@@ -21,7 +21,7 @@ from trisketch.sources.items import parse_item_lines
 from trisketch.sources.tables import ITEM_EVENTS_SCHEMA, ITEM_LINES_SCHEMA, read_table, table_path
 from trisketch.streaming import running
 from trisketch.streaming.ingest import ThresholdIngest
-from trisketch.streaming.sinks import EpochLogSink, read_epoch_log, run_until_done
+from trisketch.streaming.sinks import EpochLogSink, MergedLog, read_epoch_log, run_until_done
 from trisketch.streaming.source import table_stream
 from trisketch.workspace import run_dir
 
@@ -104,9 +104,10 @@ def streaming_f2(spark: SparkSession, folder: str) -> DataFrame:
 
 def _event_log(events: DataFrame, out: str, schema: str) -> DataFrame:
     """The rows of an event stream, written to a log and read back without redeliveries."""
-    _run(events.writeStream.outputMode("append").foreachBatch(EpochLogSink(f"{out}/events"))
+    log = MergedLog(f"{out}/events", schema, lambda rows: rows.dropDuplicates(["event_id"]))
+    _run(events.writeStream.outputMode("append").foreachBatch(log)
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    return read_epoch_log(events.sparkSession, f"{out}/events", schema).dropDuplicates(["event_id"])
+    return log.merge(log.read(events.sparkSession))
 
 
 def heavy_hitter_episodes(spark: SparkSession, folder: str, share: int = 1, minutes: int = 5) -> DataFrame:
@@ -164,7 +165,7 @@ def streaming_item_line_quarantine(spark: SparkSession, folder: str) -> DataFram
     q = (item_line_stream(spark, folder).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(f"{out}/lines").drop("epoch")
+    return read_epoch_log(spark, f"{out}/lines").drop("epoch")
 
 
 def read_item_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +182,7 @@ def read_item_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = (strict.writeStream.foreachBatch(EpochLogSink(f"{out}/items"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(f"{out}/items").drop("epoch")
+    return read_epoch_log(spark, f"{out}/items").drop("epoch")
 
 
 # ---------------------------------------------------------------- threshold ingestion
