@@ -18,7 +18,7 @@ from trisketch.functions.hashing import Coloring
 from trisketch.functions.stats import ratio
 from trisketch.operators.frequency import side_by_side
 from trisketch.operators import graph as g
-from trisketch.operators import communities, cores, ledger, neighbourhoods
+from trisketch.operators import clustering, communities, cores, ledger, neighbourhoods
 from trisketch.operators import triangles as t
 from trisketch.sources import edges as edge_sources
 from trisketch.sources.tables import read_table
@@ -179,6 +179,12 @@ def graph_transitivity(spark: SparkSession, folder: str) -> DataFrame:
     return t.transitivity(canon, ids, KEYS)
 
 
+def clustering_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per graph: the global clustering coefficient from sampled wedges and the range that it lies in."""
+    canon, ids = _canonical(spark, folder)
+    return clustering.clustering_estimate(stored(canon, "edges"), ids)
+
+
 # ---------------------------------------------------------------- estimators
 
 
