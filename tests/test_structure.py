@@ -2,10 +2,12 @@
 
 import os
 from collections import defaultdict
+from glob import glob
 from itertools import combinations
 from random import Random
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from trisketch.operators.cores import core_numbers, thinned
@@ -13,6 +15,7 @@ from trisketch.operators.graph import canonical_edges
 from trisketch.operators.neighbourhoods import vertex_reach
 from trisketch.operators.triangles import count_four_cliques
 from trisketch.plans import graph
+from trisketch.workspace import checkpoint_root
 
 
 def neighbours(edges):
@@ -52,6 +55,17 @@ def test_core_numbers(spark):
     assert not any(i in (1, 2) for i, _, _ in left)
 
 
+def test_slow_changes_leave_most_rows_alone(spark):
+    """The two ends of a long line fall one by one; the rings beside it are not written again each time."""
+    rings = [(9 * r + i, 9 * r + (i + 1) % 9) for r in range(100, 300) for i in range(9)]
+    line, root = [(i, i + 1) for i in range(36)], checkpoint_root(spark).removeprefix("file:")
+    earlier = set(glob(f"{root}/**/*.parquet", recursive=True))
+    got = {r["id"]: r["core"] for r in core_numbers(table(spark, [line + rings])).collect()}
+    assert got == {v: 1 if v <= 36 else 2 for v in neighbours(line + rings)}
+    written = set(glob(f"{root}/**/*.parquet", recursive=True)) - earlier
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) < 5 * len(line + rings)
+
+
 def test_four_cliques(spark):
     edges = table(spark, [combinations(range(9), 2), [(1, 2), (2, 3), (1, 3)]])
     groups = spark.createDataFrame([(0,), (1,), (2,)], "graph_id long")

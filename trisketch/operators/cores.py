@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trisketch.operators.graph import GRAPH_KEYS, vertex_degrees, vertex_ends
-from trisketch.workspace import stored
+from trisketch.workspace import run_dir, stored
 
 
 SWEEPS = 6
@@ -22,12 +23,23 @@ def _h_index(levels: Column) -> Column:
         (s["seen"] + x["n"]).alias("seen"), F.greatest(s["k"], F.least(-x["level"], s["seen"] + x["n"])).alias("k")))["k"]
 
 
-def _improved(ends: DataFrame, cores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(*keys, id, core)`` for each id in ``ends``: the greatest ``k`` for which ``k`` neighbours have ``k`` or more."""
+def _by_level(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, id, levels)``: the neighbours of each vertex counted by level, in the order that :func:`_h_index` takes."""
+    return levels.groupBy(*keys, "id").agg(F.array_sort(F.collect_list(F.struct("level", "n"))).alias("levels"))
+
+
+def _neighbour_levels(ends: DataFrame, cores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, id, level, n)``: how many neighbours of ``id`` have the core number ``-level``."""
     near = ends.join(cores.select(*keys, F.col("id").alias("nbr"), (-F.col("core")).alias("level")), [*keys, "nbr"])
-    levels = near.groupBy(*keys, "id", "level").agg(F.count("*").alias("n")).groupBy(*keys, "id").agg(
-        F.array_sort(F.collect_list(F.struct("level", "n"))).alias("levels"))
-    return levels.select(*keys, "id", _h_index(F.col("levels")).alias("core"))
+    return near.groupBy(*keys, "id", "level").agg(F.count("*").alias("n"))
+
+
+def _moves(ends: DataFrame, fallen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, id, level, n)``: what ``fallen`` vertices ``(*keys, id, before, core)`` change in their neighbours' counts."""
+    move = F.explode(F.array(*[
+        F.struct((-F.col(core)).alias("level"), F.lit(n).cast("long").alias("n")) for core, n in (("before", -1), ("core", 1))]))
+    moves = ends.join(fallen, [*keys, "id"]).select(*keys, F.col("nbr").alias("id"), move.alias("move"))
+    return moves.groupBy(*keys, "id", "move.level").agg(F.sum("move.n").alias("n")).where("n != 0")
 
 
 def core_numbers(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
@@ -36,25 +48,34 @@ def core_numbers(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFram
     Every vertex starts with its degree and takes the greatest ``k`` for which
     ``k`` of its neighbours have ``k`` or more, until no vertex changes.  A hub's
     neighbours are counted by level first, so its row stays short.  After a few
-    sweeps over the whole graph, only vertices that lost a neighbour of their
-    own level are looked at again.
+    sweeps over the whole graph these counts are stored.  From then on each
+    round adds only what the last changes alter in them, and looks again only at
+    the vertices concerned.
     """
+    spark = edges.sparkSession
     ends = stored(vertex_ends(edges, keys), "graph_ends")
     cores = vertex_degrees(edges, keys).withColumnRenamed("degree", "core")
     for _ in range(SWEEPS):
-        cores = _improved(ends, cores, keys)
-    cores, near = stored(cores, "core_numbers"), ends
-    while True:
-        before = cores.withColumnRenamed("core", "before")
-        fallen = stored(_improved(near, cores, keys).join(before, [*keys, "id"]).where("core < before").drop("before"), "fallen_cores")
-        if fallen.isEmpty():
-            return cores
-        cores = stored(
-            cores.join(fallen.withColumnRenamed("core", "now"), [*keys, "id"], "left")
-            .select(*keys, "id", F.coalesce("now", "core").alias("core")), "core_numbers")
-        lowest = ends.join(fallen, [*keys, "id"]).groupBy(*keys, F.col("nbr").alias("id")).agg(F.min("core").alias("lowest"))
-        beside = cores.join(lowest, [*keys, "id"]).where("lowest < core").select(*keys, "id")
-        near = ends.join(beside, [*keys, "id"], "left_semi")
+        cores = _by_level(_neighbour_levels(ends, cores, keys), keys).select(*keys, "id", _h_index(F.col("levels")).alias("core"))
+    cores, path, step = stored(cores, "core_numbers"), run_dir(spark, "neighbour_levels"), 0
+    levels = _neighbour_levels(ends, cores, keys)
+    schema = T.StructType([*levels.schema.fields, T.StructField("step", T.IntegerType())])
+    levels.write.parquet(f"{path}/step=0")
+    now = _by_level(spark.read.schema(schema).parquet(path), keys).select(*keys, "id", _h_index(F.col("levels")).alias("now"))
+    fallen = cores.join(now, [*keys, "id"]).where("now < core").select(*keys, "id", F.col("core").alias("before"), F.col("now").alias("core"))
+    while not (fallen := stored(fallen, "fallen_cores")).isEmpty():
+        step += 1
+        _moves(ends, fallen, keys).write.parquet(f"{path}/step={step}")
+        levels = spark.read.schema(schema).parquet(path)
+        concerned = levels.where(F.col("step") == step).select(*keys, "id").distinct()
+        earlier = F.sum(F.when(F.col("step") < step, F.col("n")).otherwise(0))
+        counts = levels.join(concerned, [*keys, "id"], "left_semi").groupBy(*keys, "id", "level").agg(
+            F.sum("n").alias("n"), earlier.alias("earlier"))
+        both = counts.groupBy(*keys, "id").agg(*[
+            F.array_sort(F.collect_list(F.struct("level", F.col(n).alias("n")))).alias(n) for n in ("earlier", "n")])
+        fallen = both.select(*keys, "id", _h_index(F.col("earlier")).alias("before"), _h_index(F.col("n")).alias("core")).where("core < before")
+    counts = spark.read.schema(schema).parquet(path).groupBy(*keys, "id", "level").agg(F.sum("n").alias("n"))
+    return _by_level(counts, keys).select(*keys, "id", _h_index(F.col("levels")).alias("core"))
 
 
 def thinned(edges: DataFrame, degree: int, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
