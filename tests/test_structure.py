@@ -99,6 +99,14 @@ def test_reach_along_a_line(spark):
     assert got[0] == (1, 2, 3, 4) and got[3] == (2, 4, 6, 6)
 
 
+def test_reach_stores_no_sketches(spark):
+    edges, root = [(i, (i * i + 1) % 200) for i in range(200)], checkpoint_root(spark).removeprefix("file:")
+    earlier = set(glob(f"{root}/**/*.parquet", recursive=True))
+    assert vertex_reach(table(spark, [edges])).count() == len(neighbours(e for e in edges if e[0] != e[1]))
+    written = set(glob(f"{root}/**/*.parquet", recursive=True)) - earlier
+    assert written and all("sketch" not in pq.read_schema(path).names for path in written)
+
+
 def test_exported_graphs(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     rows = {tuple(r) for r in graph.graph_export_job(spark, folder, f"{scratch}/out").collect()}
