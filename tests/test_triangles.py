@@ -186,6 +186,14 @@ def test_lazy_kernel_without_checkpoint(spark):
     assert t.count_triangles(canon, checkpoint=False).first()["triangles"] == 84
 
 
+@pytest.mark.parametrize("limit", [None, 2])
+def test_neighbour_lists_are_not_broadcast(spark, limit):
+    """Stored, they look small, but the probes repeat them for every edge."""
+    probes = t.triangle_probes(g.canonical_edges(graph_df(spark, complete(9))), max_out_neighbours=limit)
+    plan = probes._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.find("BroadcastHashJoin") % len(plan)
+
+
 def test_vertex_triangles_and_transitivity_match_brute_force(spark):
     rnd = random.Random(33)
     rows = [(rnd.randrange(30), rnd.randrange(30)) for _ in range(160)] + [(0, v) for v in range(1, 30)]
